@@ -39,3 +39,21 @@ def number_rows(df: DataFrame, order_cols: list[str], out: str, start: Column |
 def max_or_zero(df: DataFrame, c: str) -> Column:
     """Scalar subquery: the largest value of ``c`` in ``df``, 0 when empty."""
     return df.select(F.coalesce(F.max(c).cast("bigint"), F.lit(0).cast("bigint"))).scalar()
+
+
+def ordered_positions(df: DataFrame, order_col: str, out: str, width: int = 1 << 20) -> DataFrame:
+    """Add ``out`` = 0-based position of each row in ascending ``order_col`` (unique integers).
+
+    Rows are grouped into ranges of ``width`` consecutive values; each range is
+    numbered on its own and shifted by the sizes of the ranges below it, so
+    the only combined data is one count per range.
+    """
+    r = "_op_range"
+    with_r = df.withColumn(r, F.floor(F.col(order_col) / F.lit(width)))
+    local = with_r.withColumn("_op_local", F.row_number().over(Window.partitionBy(r).orderBy(order_col)) - 1)
+    counts = with_r.groupBy(r).agg(F.count(F.lit(1)).alias("_op_n"))
+    # One row per value range: the running total is small by construction.
+    offsets = counts.select(r, F.coalesce(F.sum("_op_n").over(
+        Window.orderBy(r).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_op_off"))
+    return (local.join(offsets, r).withColumn(out, (F.col("_op_off") + F.col("_op_local")).cast("bigint"))
+            .drop(r, "_op_local", "_op_off"))

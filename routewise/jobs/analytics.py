@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewise.jobs.common import star_from_tables
 from routewise.operators import olap
+from routewise.operators.reach import route_reach as olap_reach
 from routewise.operators.warehouse import facts_with_natural_keys
+from routewise.sources.tables import read_table
 
 
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +89,20 @@ def route_popularity(spark: SparkSession, base_dir: str, destination=None, limit
 def refresh_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts of a full refresh with natural keys (not written)."""
     return facts_with_natural_keys(star_from_tables(spark, base_dir))
+
+
+def usage_slice(spark: SparkSession, base_dir: str, destination=None, limit=200) -> DataFrame:
+    """Latest facts of one destination (by default the busiest one)."""
+    star = star_from_tables(spark, base_dir)
+    return olap.usage_slice(star, destination if destination else olap.busiest_destination(star), limit)
+
+
+def usage_dice(spark: SparkSession, base_dir: str, destination=None, month=6) -> DataFrame:
+    """Totals per route, year and month for one destination (by default the busiest) and month."""
+    star = star_from_tables(spark, base_dir)
+    return olap.usage_dice(star, destination if destination else olap.busiest_destination(star), month)
+
+
+def approx_route_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct signed-in searchers per route and month (HyperLogLog++)."""
+    return olap_reach(read_table(spark, base_dir, "search_history"), rsd)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.functions.dates import as_date
@@ -36,6 +36,8 @@ def take_limit(value, default: int, cap: int | None = None) -> int:
 
 
 def _given(v) -> bool:
+    if isinstance(v, Column):
+        return True
     return v is not None and v != ""
 
 
@@ -44,16 +46,25 @@ def _key(d) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
+def _value(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
 def routes_matching(star: Star, route_id=None, destination=None) -> DataFrame:
-    """Route dimension rows passing the name filters."""
+    """Route dimension rows passing the name filters (values or one-value columns)."""
     r = star.dim_route
     if _given(route_id):
-        r = r.where(fold("route_id") == fold(F.lit(route_id)))
+        r = r.where(fold("route_id") == fold(_value(route_id)))
     if _given(destination):
-        r = r.where(fold("destination") == fold(F.lit(destination)))
+        r = r.where(fold("destination") == fold(_value(destination)))
     return r
 
 
+def busiest_destination(star: Star) -> Column:
+    """Scalar subquery: the destination with the most searches (ties by spelling)."""
+    return top_destinations(star, 1).select("destination").scalar()
+
+
 def star_join(star: Star, route_id=None, destination=None, year=None, month=None, day=None,
               from_date=None, to_date=None) -> DataFrame:
     """Facts with calendar and route attributes; facts outside the calendar drop out.

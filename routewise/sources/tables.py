@@ -35,3 +35,26 @@ def read_tables(spark: SparkSession, base_dir: str, *tables: str) -> dict[str, D
 def scan_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The search log as stored: every row once per occurrence, copies included."""
     return read_table(spark, base_dir, "search_history")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_stream_table(spark: SparkSession, base_dir: str, table: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of new Parquet files, with its declared schema.
+
+    A table stored as a folder streams that folder; a table stored as one
+    file streams the files of ``base_dir`` matching its name.
+    """
+    r = spark.readStream.schema(schemas.TABLES[table])
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(base_dir, table)
+    if _is_dir(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir.rstrip("/"))
