@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from routewise.jobs.common import star_from_tables
 from routewise.operators import olap
+from routewise.operators.activity import site_stats
 from routewise.operators.reach import route_reach as olap_reach
 from routewise.operators.warehouse import facts_with_natural_keys
+from routewise.session import scratch_path
 from routewise.sources.tables import read_table
 
 
@@ -106,3 +109,37 @@ def usage_dice(spark: SparkSession, base_dir: str, destination=None, month=6) ->
 def approx_route_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct signed-in searchers per route and month (HyperLogLog++)."""
     return olap_reach(read_table(spark, base_dir, "search_history"), rsd)
+
+
+def _panel(name: str, df: DataFrame, order: list) -> DataFrame:
+    w = Window.orderBy(*order) if order else Window.orderBy(F.lit(1))
+    # Each panel is a top-k or one-row result, so numbering it in one task is bounded.
+    return df.select(F.lit(name).alias("panel"), F.row_number().over(w).cast("int").alias("position"),
+                     F.to_json(F.struct(*df.columns)).alias("payload"))
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, as_of="2026-06-30", out_dir: str | None = None) -> DataFrame:
+    """Every admin dashboard panel from one star: summary, top routes, destinations, saves, trend, stats.
+
+    The star is read once; each panel is written under ``out_dir`` and the
+    panels are returned together as (panel, position, payload JSON).
+    """
+    star = star_from_tables(spark, base_dir)
+    users, comments, routes = (read_table(spark, base_dir, t) for t in ("users", "comments", "routes"))
+    panels = {
+        "summary": (olap.search_summary(star, as_of), []),
+        "most_searched": (olap.most_searched(star), [F.desc("total_searches"), "route_id"]),
+        "top_destinations": (olap.top_destinations(star), [F.desc("total_searches"), "destination"]),
+        "most_saved": (olap.most_saved(star), [F.desc("total_saves"), "route_id"]),
+        "trend": (olap.search_trend(star, as_of), ["full_date"]),
+        "site_stats": (site_stats(users, comments, routes), []),
+    }
+    out = out_dir or scratch_path(spark, "dashboard")
+    frames = []
+    for name, (df, order) in panels.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        frames.append(_panel(name, spark.read.parquet(f"{out}/{name}"), order))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewise.operators import catalog as C
 from routewise.session import scratch_path
-from routewise.sources.tables import read_table
+from routewise.sources.tables import read_table, scan_search_history as _scan_history
 
 
 def _routes(spark, base_dir):
@@ -116,3 +116,8 @@ def clean_route_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_itineraries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admin form steps assembled into itineraries."""
     return C.assemble_itineraries(read_table(spark, base_dir, "route_edits"))
+
+
+def scan_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed full scan of the search log: every stored row, copies included."""
+    return _scan_history(spark, base_dir)

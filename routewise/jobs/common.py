@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from routewise.operators.warehouse import Star, build_star
-from routewise.sources.tables import read_table
+from routewise.operators.warehouse import Star
+from routewise.plans.warehouse_cache import star_for_inputs
 
 
 def star_from_tables(spark: SparkSession, base_dir: str) -> Star:
-    """The usage star built from the accounts, search log and saves in ``base_dir``."""
-    return build_star(spark, read_table(spark, base_dir, "search_history"),
-                      read_table(spark, base_dir, "saved_routes"), read_table(spark, base_dir, "users"))
+    """The usage star over the accounts, search log and saves in ``base_dir``.
+
+    Read from the published warehouse for exactly these input files, which
+    is refreshed first when it does not exist yet.
+    """
+    return star_for_inputs(spark, base_dir)

@@ -13,7 +13,8 @@ Plan (exact, no cross product)
    Every positive pair is found by an equi-join:
    * t contains q: q equals one of t's substrings (a place-substring index,
      catalogue-sized);
-   * q contains t: one of q's substrings of a length some place has equals t;
+   * q contains t: q holds the place's rarest trigram (then checked), or the
+     place has fewer than 3 characters and equals one of q's 1- or 2-grams;
    * a token of q (3+ chars) is inside t: the token equals a substring of t.
 2. Directed edges: each route forward (from -> to) and reversed (to -> from).
 3. Per distinct (from text, to text) pair, candidates are edges with both
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.dates import utc_date
 from routewise.functions.text import normalize_location
+from routewise.session import materialize
 
 MIN_SCORE = 25.0
 
@@ -43,24 +45,42 @@ def score(q: Column, t: Column) -> Column:
             .otherwise(hits / F.size(tokens) * F.lit(60.0)))
 
 
-def _substrings(df: DataFrame, text: str, lengths: Column | None = None) -> DataFrame:
-    """(text, sub) for every non-empty substring of ``text`` (of the given lengths, if any)."""
+def _substrings(df: DataFrame, text: str) -> DataFrame:
+    """(text, sub) for every non-empty substring of ``text``."""
     n = F.length(text)
     ls = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     x = df.select(text, F.explode(ls).alias("_l"))
-    if lengths is not None:
-        x = x.join(lengths, "_l", "left_semi")
     starts = F.sequence(F.lit(1), F.length(text) - F.col("_l") + 1)
     return (x.select(text, "_l", F.explode(starts).alias("_i"))
             .select(text, F.substring(text, F.col("_i"), F.col("_l")).alias("sub")))
 
 
+def _grams(df: DataFrame, text: str, n: int) -> DataFrame:
+    """Distinct (text, g) for the substrings of length ``n`` of ``text``."""
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)) \
+        .otherwise(F.array().cast("array<int>"))
+    return (df.select(text, F.explode(starts).alias("_i"))
+            .select(text, F.substring(text, F.col("_i"), n).alias("g")).distinct())
+
+
 def place_index(places: DataFrame) -> DataFrame:
     """(t, sub): every substring of every normalised place, the empty one included."""
     t = places.select("t").distinct()
     return _substrings(t, "t").unionByName(t.select("t", F.lit("").alias("sub"))).distinct()
 
 
+def place_anchors(places: DataFrame) -> DataFrame:
+    """(t, g): for each place of 3+ characters, its trigram shared by the fewest places.
+
+    A text containing the place contains this trigram, so joining texts to
+    places on it finds every containment while fanning out least.
+    """
+    tri = _grams(places.select("t").distinct(), "t", 3)
+    freq = tri.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("t").orderBy("_n", "g")
+    return (tri.join(freq, "g").withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("t", "g"))
+
+
 def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
     """(q, t, score) for every distinct normalised text and place with a positive score."""
     q = texts.select("q").distinct()
@@ -68,11 +88,14 @@ def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
     idx = place_index(t)
     # t contains q (equality and the empty text included).
     in_place = q.join(idx, q["q"] == idx["sub"]).select("q", "t")
-    # q contains t: substrings of q with a length some place has.  The length
-    # set is bounded by the longest place name.
-    lengths = F.broadcast(t.select(F.length("t").alias("_l")).where("_l > 0").distinct())
-    qsubs = _substrings(q, "q", lengths)
-    in_text = qsubs.join(t, qsubs["sub"] == t["t"]).select("q", "t")
+    # q contains t, for t of 3+ characters: q holds t's anchor trigram; confirm.
+    qtri = _grams(q, "q", 3)
+    anchors = place_anchors(t)
+    in_text = (qtri.join(anchors, "g").select("q", "t").distinct()
+               .where(F.contains(F.col("q"), F.col("t"))))
+    # q contains a place of 1 or 2 characters.
+    short = t.where(F.length("t").between(1, 2)).select(F.col("t").alias("g"), "t")
+    in_text_short = _grams(q, "q", 1).unionByName(_grams(q, "q", 2)).join(short, "g").select("q", "t")
     # Every text contains an empty place name (at most one such place).
     empty_place = q.select("q", F.lit("").alias("t")).join(
         F.broadcast(t.where(F.col("t") == "")), "t", "left_semi").select("q", "t")
@@ -80,7 +103,8 @@ def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
     toks = (q.select("q", F.explode(F.split("q", " ", -1)).alias("tok"))
             .where(F.length("tok") >= 3).distinct())
     tok_hits = toks.join(idx, toks["tok"] == idx["sub"]).select("q", "t")
-    cand = in_place.unionByName(in_text).unionByName(tok_hits).unionByName(empty_place).distinct()
+    cand = (in_place.unionByName(in_text).unionByName(in_text_short).unionByName(tok_hits)
+            .unionByName(empty_place).distinct())
     return cand.select("q", "t", score(F.col("q"), F.col("t")).alias("score")).where(F.col("score") > 0)
 
 
@@ -108,10 +132,11 @@ def _best(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     """(a, b, id, reversed, score): the best directed route per distinct normalised pair."""
-    edges = directed_edges(routes)
+    edges = materialize(directed_edges(routes))
     texts = pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q")))
     places = edges.select(F.col("start").alias("t"))
-    s = text_scores(texts, places)
+    # Scores feed both ends and the one-sided candidates: compute them once.
+    s = materialize(text_scores(texts, places))
     sa = s.select(F.col("q").alias("a"), F.col("t").alias("start"), F.col("score").alias("sa"))
     sb = s.select(F.col("q").alias("b"), F.col("t").alias("end"), F.col("score").alias("sb"))
     both = (pairs.join(sa, "a").join(edges, "start").join(sb, ["b", "end"])
@@ -135,7 +160,7 @@ def match_requests(requests: DataFrame, routes: DataFrame, min_score: float = MI
     Requests without a route at ``min_score`` or with an empty text are left out.
     """
     reqs = normalized_requests(requests).where(~F.col("rejected"))
-    pairs = reqs.select("a", "b").distinct()
+    pairs = materialize(reqs.select("a", "b").distinct())
     best = best_for_pairs(pairs, routes).where(F.col("score") >= F.lit(float(min_score)))
     return reqs.join(best, ["a", "b"]).drop("a", "b", "rejected")
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from routewise.functions.dates import date_key, utc_date
 from routewise.functions.keys import max_or_zero, number_rows
 from routewise.functions.text import fallback_route_id, fold
+from routewise.session import materialize
 
 CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2030-12-31"
@@ -209,14 +210,19 @@ class Star:
 
 def build_star(spark: SparkSession, history: DataFrame, saves: DataFrame, users: DataFrame,
                existing_routes: DataFrame | None = None, existing_users: DataFrame | None = None,
-               calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END)) -> Star:
-    """The star over the given logs, as lazy DataFrames."""
+               calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END), materialized: bool = True) -> Star:
+    """The star over the given logs.
+
+    With ``materialized`` the buckets, dimensions and facts are each computed
+    once and checkpointed, so the several uses of each read written rows.
+    """
+    keep = materialize if materialized else (lambda df: df)
     acts = activity(history, saves)
-    buckets = bucket_counts(acts)
+    buckets = keep(bucket_counts(acts))
     rg = route_groups(buckets)
-    droute = dim_route(rg.groups, acts, existing_routes)
-    duser = dim_user(buckets, users, existing_users)
-    facts = fact_route_usage(buckets, route_keys(rg.route_map, droute), duser)
+    droute = keep(dim_route(rg.groups, acts, existing_routes))
+    duser = keep(dim_user(buckets, users, existing_users))
+    facts = keep(fact_route_usage(buckets, route_keys(rg.route_map, droute), duser))
     return Star(dim_date(spark, *calendar), droute, duser, facts)
 
 

@@ -28,6 +28,10 @@ from routewise.operators import warehouse as W
 from routewise.plans import snapshots
 
 RUNS = "_runs"
+BUCKET_SCHEMA = schemas.ddl("date_key int, rid string, user_id bigint, search_count bigint, save_count bigint, "
+                            "first_search_id bigint, first_save_id bigint")
+FACT_SCHEMA = schemas.ddl("date_key int, route_key bigint, user_key bigint, user_id bigint, search_count bigint, "
+                          "save_count bigint, average_rating rating")
 RUN_SCHEMA = schemas.ddl("version bigint, run_at timestamp, success boolean, searches_read bigint, "
                          "saves_read bigint, buckets bigint, facts_deleted bigint, facts_inserted bigint, "
                          "error string")
@@ -45,10 +49,68 @@ class RefreshResult:
     error: str | None
 
 
+MANIFEST = "{}_partitions"
+
+
+def month_of(date_key_col: str = "date_key"):
+    return (F.col(date_key_col) / 100).cast("int")
+
+
+def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
+                      manifest: DataFrame | None = None) -> None:
+    """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
+
+    The manifest (year_month, path) lists the partition folders that make
+    up the table.  ``manifest`` carries over entries of months not written
+    here (folders of earlier snapshots), which is how a merge publishes a
+    table while rewriting only some months.
+    """
+    out = f"{folder}/{table}"
+    df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
+    written = [(int(m), p) for m, p in _partition_folders(spark, out)]
+    new = spark.createDataFrame(written, "year_month int, path string")
+    if manifest is not None:
+        new = manifest.join(new.select("year_month"), "year_month", "left_anti").unionByName(new)
+    new.write.parquet(f"{folder}/{MANIFEST.format(table)}")
+
+
+def _partition_folders(spark: SparkSession, out: str) -> list[tuple[str, str]]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    res = []
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("year_month="):
+                res.append((name.split("=", 1)[1], st.getPath().toString()))
+    return res
+
+
+def read_manifest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{MANIFEST.format(table)}")
+
+
+def read_partitioned(spark: SparkSession, folder: str, table: str, months: DataFrame | None = None) -> DataFrame:
+    """A month-partitioned table through its manifest (optionally only some months).
+
+    The manifest has one row per month, so listing it on the driver is small.
+    """
+    man = read_manifest(spark, folder, table)
+    if months is not None:
+        man = man.join(months, "year_month", "left_semi")
+    paths = [r["path"] for r in man.collect()]
+    schema = {"buckets": BUCKET_SCHEMA, "fact_route_usage": FACT_SCHEMA}[table]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def _previous_fact_count(spark: SparkSession, root: str) -> int:
-    if snapshots.latest_version(spark, root) is None:
+    v = snapshots.latest_version(spark, root)
+    if v is None:
         return 0
-    return snapshots.read(spark, root, "fact_route_usage").count()
+    return read_partitioned(spark, snapshots.version_path(root, v), "fact_route_usage").count()
 
 
 def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame, users: DataFrame, root: str,
@@ -71,11 +133,11 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         buckets = W.bucket_counts(acts).observe(
             obs, F.count(F.lit(1)).alias("buckets"), F.sum("search_count").alias("searches"),
             F.sum("save_count").alias("saves"))
-        buckets.write.mode("errorifexists").parquet(f"{folder}/buckets")
+        write_partitioned(spark, buckets, folder, "buckets")
         m = obs.get
         counts.update(buckets=int(m["buckets"] or 0), searches_read=int(m["searches"] or 0),
                       saves_read=int(m["saves"] or 0))
-        b = spark.read.parquet(f"{folder}/buckets")
+        b = read_partitioned(spark, folder, "buckets")
 
         rg = W.route_groups(b)
         W.dim_route(rg.groups, acts, existing_routes).write.parquet(f"{folder}/dim_route")
@@ -85,12 +147,11 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
 
         fobs = Observation("facts")
         facts = (W.fact_route_usage(b, W.route_keys(rg.route_map, droute), duser)
-                 .withColumn("year_month", (F.col("date_key") / 100).cast("int"))
                  .observe(fobs, F.count(F.lit(1)).alias("n")))
-        facts.write.partitionBy("year_month").parquet(f"{folder}/fact_route_usage")
+        write_partitioned(spark, facts, folder, "fact_route_usage")
         counts["facts_inserted"] = int(fobs.get["n"] or 0)
         W.dim_date(spark, *calendar).write.parquet(f"{folder}/dim_date")
-        snapshots._mark(spark, folder)
+        snapshots.commit(spark, folder)
     except Exception as exc:  # the run record says what failed; readers keep the old snapshot
         error = f"{type(exc).__name__}: {exc}"[:2000]
     result = RefreshResult(version if error is None else None, error is None, error=error, **counts)
@@ -115,10 +176,12 @@ def status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star(spark: SparkSession, root: str, version: int | None = None) -> W.Star:
-    """The published star (facts keep their ``year_month`` partitions for pruning)."""
+    """The published star; facts are read from their month partitions."""
+    v = snapshots.latest_version(spark, root) if version is None else version
     def rd(t):
-        return snapshots.read(spark, root, t, version)
-    return W.Star(rd("dim_date"), rd("dim_route"), rd("dim_user"), rd("fact_route_usage"))
+        return snapshots.read(spark, root, t, v)
+    facts = read_partitioned(spark, snapshots.version_path(root, v), "fact_route_usage")
+    return W.Star(rd("dim_date"), rd("dim_route"), rd("dim_user"), facts)
 
 
 def published_facts(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:

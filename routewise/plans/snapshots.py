@@ -50,7 +50,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return v[-1] if v else None
 
 
-def _mark(spark: SparkSession, folder: str) -> None:
+def commit(spark: SparkSession, folder: str) -> None:
     fs, p, jvm = _fs(spark, folder)
     fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT), True).close()
 
@@ -70,7 +70,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(f"{folder}/{name}")
-    _mark(spark, folder)
+    commit(spark, folder)
     return version
 
 

@@ -61,3 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/routewise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Later plans read the written rows instead of recomputing them, and a lost
+    executor does not send a query back to the raw logs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
