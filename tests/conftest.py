@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -33,6 +32,12 @@ def sf001() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return f"{data_root()}/sf0.001"
