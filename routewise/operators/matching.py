@@ -20,7 +20,9 @@ Plan (exact, no cross product)
 3. Per distinct (from text, to text) pair, candidates are edges with both
    ends scoring above zero, reached from the from-side scores through the
    edge table, plus, per text, the best one-sided edge: for a place scoring
-   above zero only the lowest (id, reversed) edge touching it can win.
+   above zero only the lowest (id, reversed) edge touching it can win.  A
+   real score found first from each text's best places bounds the pair from
+   below, and start places that cannot reach it are skipped.
 4. Best candidate per pair by (score desc, id, reversed), then the threshold.
 """
 
@@ -131,16 +133,29 @@ def _best(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
-    """(a, b, id, reversed, score): the best directed route per distinct normalised pair."""
+    """(a, b, id, reversed, score): the best directed route per distinct normalised pair.
+
+    Two-sided candidates are pruned with a lower bound that is a real score:
+    first the edges leaving each from-text's best places (and entering each
+    to-text's best places) are scored; a start place is then kept only if
+    ``sa >= 2 * bound - best_sb`` could still reach the bound.  Equal scores
+    are kept, so ties still go to the lowest (id, reversed).
+    """
     edges = materialize(directed_edges(routes))
     texts = pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q")))
     places = edges.select(F.col("start").alias("t"))
     # Scores feed both ends and the one-sided candidates: compute them once.
     s = materialize(text_scores(texts, places))
+    best_s = s.groupBy("q").agg(F.max("score").alias("_max"))
     sa = s.select(F.col("q").alias("a"), F.col("t").alias("start"), F.col("score").alias("sa"))
     sb = s.select(F.col("q").alias("b"), F.col("t").alias("end"), F.col("score").alias("sb"))
-    both = (pairs.join(sa, "a").join(edges, "start").join(sb, ["b", "end"])
-            .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
+    top_a = sa.join(best_s.select(F.col("q").alias("a"), "_max"), "a").where(F.col("sa") == F.col("_max")).drop("_max")
+    top_b = sb.join(best_s.select(F.col("q").alias("b"), "_max"), "b").where(F.col("sb") == F.col("_max")).drop("_max")
+
+    def two_sided(p, a_side, b_side):
+        return (p.join(a_side, "a").join(edges, "start").join(b_side, ["b", "end"])
+                .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
+
     # Lowest (id, reversed) edge leaving / entering each place.
     first_from = _best(edges.withColumn("score", F.lit(0.0)), ["start"]).select("start", "id", "reversed")
     first_to = _best(edges.withColumn("score", F.lit(0.0)), ["end"]).select("end", "id", "reversed")
@@ -148,10 +163,21 @@ def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
                   ["a"])
     one_b = _best(sb.join(first_to, "end").select("b", "id", "reversed", (F.col("sb") / 2).alias("score")),
                   ["b"])
-    cands = (both
-             .unionByName(pairs.join(one_a, "a").select("a", "b", "id", "reversed", "score"))
-             .unionByName(pairs.join(one_b, "b").select("a", "b", "id", "reversed", "score")))
-    return _best(cands, ["a", "b"])
+    one_sided = (pairs.join(one_a, "a").select("a", "b", "id", "reversed", "score")
+                 .unionByName(pairs.join(one_b, "b").select("a", "b", "id", "reversed", "score")))
+    seeds = two_sided(pairs, top_a, sb).unionByName(
+        pairs.join(top_b, "b").join(edges, "end").join(sa, ["a", "start"])
+        .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
+    bound = (seeds.unionByName(one_sided).groupBy("a", "b").agg(F.max("score").alias("_lb"))
+             .join(best_s.select(F.col("q").alias("b"), F.col("_max").alias("_mb")), "b"))
+    bounded = materialize(pairs.join(bound, ["a", "b"], "left"))
+    # Keep a start only if some end could lift it to the bound (small slack for rounding).
+    reach = F.col("sa") >= F.coalesce(2 * F.col("_lb") - F.col("_mb") - F.lit(1e-9), F.lit(-1.0))
+    both = (bounded.join(sa, "a").where(reach).join(edges, "start").join(sb, ["b", "end"])
+            .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score"), "_lb")
+            .where(F.col("_lb").isNull() | (F.col("score") >= F.col("_lb")))
+            .drop("_lb"))
+    return _best(both.unionByName(one_sided), ["a", "b"])
 
 
 def match_requests(requests: DataFrame, routes: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -57,7 +57,7 @@ def month_of(date_key_col: str = "date_key"):
 
 
 def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
-                      manifest: DataFrame | None = None) -> None:
+                      manifest: DataFrame | None = None, clustered: bool = False) -> None:
     """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
 
     The manifest (year_month, path) lists the partition folders that make
@@ -66,6 +66,9 @@ def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: st
     table while rewriting only some months.
     """
     out = f"{folder}/{table}"
+    if not clustered:
+        # Contiguous date ranges per task: each task writes one or two months.
+        df = df.repartitionByRange("date_key")
     df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
     written = [(int(m), p) for m, p in _partition_folders(spark, out)]
     new = spark.createDataFrame(written, "year_month int, path string")
@@ -133,7 +136,7 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         buckets = W.bucket_counts(acts).observe(
             obs, F.count(F.lit(1)).alias("buckets"), F.sum("search_count").alias("searches"),
             F.sum("save_count").alias("saves"))
-        write_partitioned(spark, buckets, folder, "buckets")
+        write_partitioned(spark, buckets, folder, "buckets", clustered=True)
         m = obs.get
         counts.update(buckets=int(m["buckets"] or 0), searches_read=int(m["searches"] or 0),
                       saves_read=int(m["saves"] or 0))
