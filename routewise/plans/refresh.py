@@ -57,18 +57,22 @@ def month_of(date_key_col: str = "date_key"):
 
 
 def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
-                      manifest: DataFrame | None = None, clustered: bool = False) -> None:
+                      manifest: DataFrame | None = None, clustered: bool = False,
+                      rows: Observation | None = None) -> None:
     """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
 
     The manifest (year_month, path) lists the partition folders that make
     up the table.  ``manifest`` carries over entries of months not written
     here (folders of earlier snapshots), which is how a merge publishes a
-    table while rewriting only some months.
+    table while rewriting only some months.  ``rows`` observes the written
+    row count (after the repartition, whose sampling pass must not count).
     """
     out = f"{folder}/{table}"
     if not clustered:
         # Contiguous date ranges per task: each task writes one or two months.
         df = df.repartitionByRange("date_key")
+    if rows is not None:
+        df = df.observe(rows, F.count(F.lit(1)).alias("n"))
     df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
     written = [(int(m), p) for m, p in _partition_folders(spark, out)]
     new = spark.createDataFrame(written, "year_month int, path string")
@@ -149,9 +153,8 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         duser = spark.read.parquet(f"{folder}/dim_user")
 
         fobs = Observation("facts")
-        facts = (W.fact_route_usage(b, W.route_keys(rg.route_map, droute), duser)
-                 .observe(fobs, F.count(F.lit(1)).alias("n")))
-        write_partitioned(spark, facts, folder, "fact_route_usage")
+        facts = W.fact_route_usage(b, W.route_keys(rg.route_map, droute), duser)
+        write_partitioned(spark, facts, folder, "fact_route_usage", rows=fobs)
         counts["facts_inserted"] = int(fobs.get["n"] or 0)
         W.dim_date(spark, *calendar).write.parquet(f"{folder}/dim_date")
         snapshots.commit(spark, folder)
