@@ -71,7 +71,7 @@ def star_join(star: Star, route_id=None, destination=None, year=None, month=None
 
     All filters are optional and AND-ed; empty means absent.
     """
-    f = star.facts
+    f = _facts_for_dates(star, year, from_date, to_date)
     if _given(from_date):
         f = f.where(F.col("date_key") >= _key(from_date))
     if _given(to_date):
@@ -90,6 +90,24 @@ def star_join(star: Star, route_id=None, destination=None, year=None, month=None
                     "origin", "destination", "user_id", "search_count", "save_count", "average_rating")
 
 
+def _facts_for_dates(star: Star, year=None, from_date=None, to_date=None) -> DataFrame:
+    """Facts, reading only the months a year or date range can touch when the star allows it."""
+    if star.facts_between is None or isinstance(year, Column):
+        return star.facts
+    lo = hi = None
+    if _given(year):
+        lo, hi = int(year) * 100 + 1, int(year) * 100 + 12
+    if _given(from_date):
+        d = as_date(from_date)
+        lo = max(lo or 0, d.year * 100 + d.month)
+    if _given(to_date):
+        d = as_date(to_date)
+        hi = min(hi or 999999, d.year * 100 + d.month)
+    if lo is None and hi is None:
+        return star.facts
+    return star.facts_between(lo, hi)
+
+
 STAR_COLUMNS = ["date_key", "full_date", "day", "month", "quarter", "year", "route_id", "origin",
                 "destination", "user_id", "search_count", "save_count"]
 

@@ -206,11 +206,17 @@ def fact_route_usage(buckets: DataFrame, rkeys: DataFrame, dim_user_df: DataFram
 
 @dataclass
 class Star:
-    """The four warehouse tables (facts carry user_id besides user_key)."""
+    """The four warehouse tables (facts carry user_id besides user_key).
+
+    ``facts_between`` optionally reads only the facts of months ``lo..hi``
+    (YYYYMM, either end open), so a date-filtered question lists and reads
+    only those month folders of a published star.
+    """
     dim_date: DataFrame
     dim_route: DataFrame
     dim_user: DataFrame
     facts: DataFrame
+    facts_between: object = None
 
 
 def build_star(spark: SparkSession, history: DataFrame, saves: DataFrame, users: DataFrame,

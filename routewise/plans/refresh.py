@@ -98,14 +98,21 @@ def read_manifest(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{MANIFEST.format(table)}")
 
 
-def read_partitioned(spark: SparkSession, folder: str, table: str, months: DataFrame | None = None) -> DataFrame:
+def read_partitioned(spark: SparkSession, folder: str, table: str, months: DataFrame | None = None,
+                     lo: int | None = None, hi: int | None = None) -> DataFrame:
     """A month-partitioned table through its manifest (optionally only some months).
 
-    The manifest has one row per month, so listing it on the driver is small.
+    ``months`` (a year_month column) or the bounds ``lo``/``hi`` (YYYYMM,
+    inclusive) pick the months.  The manifest has one row per month, so
+    listing it on the driver is small.
     """
     man = read_manifest(spark, folder, table)
     if months is not None:
         man = man.join(months, "year_month", "left_semi")
+    if lo is not None:
+        man = man.where(F.col("year_month") >= lo)
+    if hi is not None:
+        man = man.where(F.col("year_month") <= hi)
     paths = [r["path"] for r in man.collect()]
     schema = {"buckets": BUCKET_SCHEMA, "fact_route_usage": FACT_SCHEMA}[table]
     if not paths:
@@ -186,8 +193,12 @@ def star(spark: SparkSession, root: str, version: int | None = None) -> W.Star:
     v = snapshots.latest_version(spark, root) if version is None else version
     def rd(t):
         return snapshots.read(spark, root, t, v)
-    facts = read_partitioned(spark, snapshots.version_path(root, v), "fact_route_usage")
-    return W.Star(rd("dim_date"), rd("dim_route"), rd("dim_user"), facts)
+    folder = snapshots.version_path(root, v)
+    facts = read_partitioned(spark, folder, "fact_route_usage")
+
+    def between(lo, hi):
+        return read_partitioned(spark, folder, "fact_route_usage", lo=lo, hi=hi)
+    return W.Star(rd("dim_date"), rd("dim_route"), rd("dim_user"), facts, between)
 
 
 def published_facts(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
