@@ -8,7 +8,6 @@ rejected changes are written beside it with their reason.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routewise.functions import itinerary as it
 from routewise.operators import changes as X
