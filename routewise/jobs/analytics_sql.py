@@ -143,3 +143,38 @@ ROUTE_POPULARITY_SQL = STAR_FACTS_SQL + """
 SELECT *, CAST(rank() OVER (ORDER BY total_searches DESC) AS INTEGER) AS popularity_rank
 FROM per ORDER BY total_searches DESC, route_id LIMIT 100
 """
+
+USAGE_BUCKETS_SQL = """
+WITH searches AS (
+  SELECT DISTINCT id, user_id, route_id, origin, destination, searched_at FROM search_history),
+acts AS (
+  SELECT 0 AS src, id, user_id,
+         CASE WHEN route_id IS NULL OR route_id = '' THEN origin || '_' || destination ELSE route_id END AS rid,
+         origin, destination, CAST(strftime(timezone('UTC', searched_at), '%Y%m%d') AS INTEGER) AS date_key
+  FROM searches
+  UNION ALL
+  SELECT 1, id, user_id,
+         CASE WHEN route_id IS NULL OR route_id = '' THEN from_location || '_' || to_location ELSE route_id END,
+         from_location, to_location, CAST(strftime(timezone('UTC', saved_at), '%Y%m%d') AS INTEGER)
+  FROM saved_routes),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date_key, rid, user_id ORDER BY src, id) AS rn,
+         count(*) FILTER (WHERE src = 0) OVER (PARTITION BY date_key, rid, user_id) AS ns,
+         count(*) FILTER (WHERE src = 1) OVER (PARTITION BY date_key, rid, user_id) AS nv
+  FROM acts)
+SELECT r.date_key, r.rid AS route_id, r.user_id, r.origin, r.destination, u.role,
+       CAST(r.ns AS BIGINT) AS search_count, CAST(r.nv AS BIGINT) AS save_count
+FROM ranked r LEFT JOIN users u ON u.id = r.user_id
+WHERE r.rn = 1
+"""
+
+# Dimensions and facts without their surrogate keys, whose values are open.
+DIM_ROUTE_LABELS_SQL = STAR_FACTS_SQL + """
+SELECT route_id, origin, destination FROM labels
+"""
+
+DIM_USER_ROLES_SQL = """
+WITH seen AS (SELECT user_id FROM search_history WHERE user_id IS NOT NULL
+              UNION SELECT user_id FROM saved_routes)
+SELECT s.user_id, coalesce(u.role, 'user') AS role FROM seen s LEFT JOIN users u ON u.id = s.user_id
+"""
