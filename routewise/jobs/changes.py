@@ -39,7 +39,7 @@ def insert_routes(spark: SparkSession, base_dir: str, root: str | None = None) -
     """Queued route creates added to the catalogue."""
     out = _run(spark, base_dir, "routes", "route_edits", X.insert_routes, root)
     return out.select("id", "route_id", "from_location", "to_location",
-                      it.parsed_tags("tags", "steps").alias("tags"), "search_count", "created_at")
+                      it.tags_alone("tags").alias("tags"), "search_count", "created_at")
 
 
 def update_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
