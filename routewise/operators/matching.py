@@ -98,9 +98,8 @@ def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
     # q contains a place of 1 or 2 characters.
     short = t.where(F.length("t").between(1, 2)).select(F.col("t").alias("g"), "t")
     in_text_short = _grams(q, "q", 1).unionByName(_grams(q, "q", 2)).join(short, "g").select("q", "t")
-    # Every text contains an empty place name (at most one such place).
-    empty_place = q.select("q", F.lit("").alias("t")).join(
-        F.broadcast(t.where(F.col("t") == "")), "t", "left_semi").select("q", "t")
+    # Every text contains an empty place name, if the catalogue has one.
+    empty_place = q.where(t.where(F.col("t") == "").exists()).select("q", F.lit("").alias("t"))
     # A token of 3+ characters inside t.
     toks = (q.select("q", F.explode(F.split("q", " ", -1)).alias("tok"))
             .where(F.length("tok") >= 3).distinct())
