@@ -34,8 +34,15 @@ def _reason(*rules: tuple[Column, str]) -> Column:
     return out
 
 
-def _first_by_seq(df: DataFrame, key: Column | str) -> Column:
-    return F.row_number().over(Window.partitionBy(key).orderBy("seq")) == 1
+def _pick(df: DataFrame, keys: list[str], last: bool = False) -> DataFrame:
+    """The row with the lowest (or highest) ``seq`` per key, whole.
+
+    An aggregation, not a window: it combines inside each task before the
+    shuffle, so a key repeated millions of times costs one row per task.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    pick = F.max_by(row, "seq") if last else F.min_by(row, "seq")
+    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
 
 
 def _admins(users: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     known = routes.select(ci_key("route_id").alias("_k")).distinct()
     valid = c.where(F.col("reason").isNull())
     fresh = valid.join(known, "_k", "left_anti")
-    accepted = fresh.withColumn("_first", _first_by_seq(fresh, "_k")).where("_first").drop("_first")
+    accepted = _pick(fresh, ["_k"])
     dup = (valid.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("duplicate")))
     rejected = c.where(F.col("reason").isNotNull()).unionByName(dup).select(*edits.columns, "reason")
     new = number_rows(accepted, ["seq"], "id", start=max_or_zero(routes, "id")).select(
@@ -76,9 +83,8 @@ def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
 def update_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     """The latest update per route id (ignoring case) overwrites every editable field."""
     u = edits.where(F.col("action") == "update").withColumn("_k", F.lower("route_id"))
-    latest = u.withColumn("_last", F.row_number().over(Window.partitionBy("_k").orderBy(F.desc("seq"))) == 1)
-    superseded = latest.where(~F.col("_last")).withColumn("reason", F.lit("superseded"))
-    cand = latest.where("_last")
+    cand = _pick(u, ["_k"], last=True)
+    superseded = u.join(cand.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("superseded"))
     r = routes.withColumn("_k", F.lower("route_id"))
     known = r.select("_k").distinct().withColumn("_known", F.lit(True))
     cand = cand.join(known, "_k", "left").withColumn("reason", _reason(
@@ -94,8 +100,9 @@ def update_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     fields = ["from_location", "to_location", "duration", "fare", "transport_type", "tags", "steps", "map_embed_url"]
     table = j.select("id", "route_id", *[F.when(hit, F.col(f"n_{f}")).otherwise(F.col(f)).alias(f) for f in fields],
                      "created_at", "search_count").select(*routes.columns)
-    rejected = cand.where(F.col("reason").isNotNull()).unionByName(superseded, allowMissingColumns=True)
-    return Applied(table, rejected.select(*edits.columns, "reason"))
+    rejected = cand.where(F.col("reason").isNotNull()).select(*edits.columns, "reason").unionByName(
+        superseded.select(*edits.columns, "reason"))
+    return Applied(table, rejected)
 
 
 def delete_routes(routes: DataFrame, edits: DataFrame) -> Applied:
@@ -135,15 +142,12 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
         (~F.col("action").isin("create", "update", "delete"), "unknown action"))
     e = e.withColumn("reason", reason)
     acc = e.where(F.col("reason").isNull())
-    wk = Window.partitionBy("_k").orderBy(F.desc("seq"))
-    last_any = acc.withColumn("_rn", F.row_number().over(wk)).where("_rn = 1")
+    last_any = _pick(acc, ["_k"], last=True)
     alive_keys = last_any.where(F.col("action") != "delete").select("_k")
     deleted_keys = last_any.where(F.col("action") == "delete").select("_k")
-    last_fields = (acc.where(F.col("action") != "delete")
-                   .withColumn("_rn", F.row_number().over(wk)).where("_rn = 1")
-                   .join(alive_keys, "_k", "left_semi"))
-    last_create = (acc.where(F.col("action") == "create").withColumn("_rn", F.row_number().over(wk))
-                   .where("_rn = 1").join(alive_keys, "_k", "left_semi")
+    last_fields = _pick(acc.where(F.col("action") != "delete"), ["_k"], last=True).join(alive_keys, "_k", "left_semi")
+    last_create = (_pick(acc.where(F.col("action") == "create"), ["_k"], last=True)
+                   .join(alive_keys, "_k", "left_semi")
                    .select("_k", F.col("seq").alias("_cseq"), js_trim("route_id").alias("_crid"),
                            F.col("ts").alias("_cts")))
     new_ids = number_rows(last_create, ["_cseq"], "_cid", start=max_or_zero(routes, "id")).select(
@@ -183,7 +187,7 @@ def register_users(users: DataFrame, events: DataFrame, role: str = "user") -> A
     s = s.withColumn("reason", _reason((is_blank("name") | is_blank("email"), "required")))
     valid = s.where(F.col("reason").isNull())
     fresh = valid.join(users.select(ci_key("email").alias("_k")).distinct(), "_k", "left_anti")
-    accepted = fresh.withColumn("_first", _first_by_seq(fresh, "_k")).where("_first").drop("_first")
+    accepted = _pick(fresh, ["_k"])
     dup = valid.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("email taken"))
     new = number_rows(accepted, ["seq"], "id", start=max_or_zero(users, "id")).select(
         "id", F.col("_name").alias("name"), F.col("_email").alias("email"), F.lit(role).alias("role"),
@@ -207,9 +211,9 @@ def _admin_checked(events: DataFrame, users: DataFrame) -> DataFrame:
 def update_users(users: DataFrame, events: DataFrame) -> Applied:
     """Latest admin edit per user sets name and email, unless the email is held by someone else."""
     e = events.where(F.col("action") == "edit")
-    e = e.withColumn("_last", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq"))) == 1)
-    superseded = e.where(~F.col("_last")).withColumn("reason", F.lit("superseded"))
-    win = _admin_checked(e.where("_last"), users).withColumn("_k", ci_key("email"))
+    last = _pick(e, ["user_id"], last=True)
+    superseded = e.join(last.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("superseded"))
+    win = _admin_checked(last, users).withColumn("_k", ci_key("email"))
     held = (users.select(F.col("id").alias("_holder"), ci_key("email").alias("_k"))
             .join(win.select("_k", "user_id"), "_k")
             .where(F.col("_holder") != F.col("user_id")).select("user_id").distinct()
@@ -263,10 +267,10 @@ def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
     ok = ok.withColumn("_after", after)
     ok = ok.withColumn("_before", F.coalesce(F.lag("_after").over(w), F.col("_init")))
     changed = ok.where(~F.col("_after").eqNullSafe(F.col("_before")))
-    last = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
-    final = ok.withColumn("_rn", last).where("_rn = 1").select(F.col("user_id").alias("id"), "_after")
-    stamp = (changed.withColumn("_rn", last).where("_rn = 1")
-             .select(F.col("user_id").alias("id"), F.col("ts").alias("_ts")))
+    final = _pick(ok.select("user_id", "seq", "_after"), ["user_id"], last=True).select(
+        F.col("user_id").alias("id"), "_after")
+    stamp = _pick(changed.select("user_id", "seq", "ts"), ["user_id"], last=True).select(
+        F.col("user_id").alias("id"), F.col("ts").alias("_ts"))
     j = users.join(final, "id", "left").join(stamp, "id", "left")
     table = j.select("id", "name", "email", "role",
                      F.when(F.col("_ts").isNotNull(), F.col("_after")).otherwise(F.col("status")).alias("status"),
@@ -316,8 +320,7 @@ def add_saves(saves: DataFrame, actions: DataFrame, users: DataFrame) -> Applied
     ok = ok.withColumn("_k", ci_key("route_id"))
     have = saves.select("user_id", ci_key("route_id").alias("_k")).distinct()
     fresh = ok.join(have, ["user_id", "_k"], "left_anti")
-    first = (fresh.withColumn("_rn", F.row_number().over(Window.partitionBy("user_id", "_k").orderBy("seq")))
-             .where("_rn = 1").drop("_rn"))
+    first = _pick(fresh, ["user_id", "_k"])
     dup = ok.join(first.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("already saved"))
     new = number_rows(first, ["seq"], "id", start=max_or_zero(saves, "id")).select(
         "id", "user_id", "route_id", "from_location", "to_location", F.col("ts").alias("saved_at"))
@@ -340,9 +343,9 @@ def toggle_saves(saves: DataFrame, actions: DataFrame, users: DataFrame) -> Appl
     ok = ok.withColumn("_k", ci_key("route_id"))
     s = saves.withColumn("_k", ci_key("route_id"))
     have = s.select("user_id", "_k").distinct().withColumn("_had", F.lit(True))
-    last = F.row_number().over(Window.partitionBy("user_id", "_k").orderBy(F.desc("seq")))
-    per = (ok.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id", "_k")))
-           .withColumn("_rn", last).where("_rn = 1")
+    row = F.struct(*[F.col(c) for c in ok.columns])
+    per = (ok.groupBy("user_id", "_k").agg(F.count(F.lit(1)).alias("_n"), F.max_by(row, "seq").alias("_row"))
+           .select("_n", "_row.*")
            .join(have, ["user_id", "_k"], "left")
            .withColumn("_had", F.coalesce("_had", F.lit(False))))
     flipped = per.where((F.col("_n") % 2) == 1)
