@@ -47,6 +47,7 @@ def star_for_inputs(spark: SparkSession, base_dir: str) -> Star:
     if snapshots.latest_version(spark, root) is None:
         h, s, u = (read_table(spark, base_dir, t) for t in INPUTS)
         result = refresh.refresh_warehouse(spark, h, s, u, root)
-        if not result.success:
+        # Another job may have published the same warehouse first; its snapshot is as good.
+        if not result.success and snapshots.latest_version(spark, root) is None:
             raise RuntimeError(f"warehouse refresh failed: {result.error}")
     return refresh.star(spark, root)
