@@ -87,14 +87,14 @@ def activity(history: DataFrame, saves: DataFrame) -> DataFrame:
 def bucket_counts(acts: DataFrame) -> DataFrame:
     """Per (date_key, rid, user_id): search and save counts and the lowest id of each kind.
 
-    One shuffle, range-partitioned on the bucket key: it clusters every
-    bucket (so both aggregations run without another shuffle, and copies of a
-    search are dropped inside it) and gives each task a contiguous date
-    range, so a month-partitioned write makes few files per task.  Ranges are
-    cut from a sample, so a hot route or the anonymous user does not pile
-    into one task.
+    One hash shuffle of the log rows on the bucket key: it clusters every
+    bucket, so both aggregations run without another shuffle and copies of a
+    search are dropped inside it.  A bucket is one day of one route for one
+    user, so even the hot route or the anonymous user spreads over many
+    buckets.  (Range partitioning here would read the whole log twice, once
+    to sample the ranges.)
     """
-    per_row = (acts.repartitionByRange(*BUCKET)
+    per_row = (acts.repartition(*BUCKET)
                .groupBy(*BUCKET, "src", "id").agg(F.count(F.lit(1)).alias("_copies")))
     return per_row.groupBy(*BUCKET).agg(
         F.count(F.when(F.col("src") == SEARCH, 1)).cast("bigint").alias("search_count"),

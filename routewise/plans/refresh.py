@@ -58,21 +58,26 @@ def month_of(date_key_col: str = "date_key"):
 
 def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
                       manifest: DataFrame | None = None, clustered: bool = False,
-                      rows: Observation | None = None) -> None:
+                      rows: Observation | None = None, metrics: list | None = None) -> None:
     """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
 
     The manifest (year_month, path) lists the partition folders that make
     up the table.  ``manifest`` carries over entries of months not written
     here (folders of earlier snapshots), which is how a merge publishes a
     table while rewriting only some months.  ``rows`` observes the written
-    row count (after the repartition, whose sampling pass must not count).
+    row count and ``metrics`` (extra aggregate columns) with it, after the
+    repartition, whose sampling pass must not count.
+
+    The rows are range-partitioned by date first (the ranges are sampled from
+    this already aggregated table, not from the raw log), so each task writes
+    one or two month folders.
     """
     out = f"{folder}/{table}"
     if not clustered:
         # Contiguous date ranges per task: each task writes one or two months.
         df = df.repartitionByRange("date_key")
     if rows is not None:
-        df = df.observe(rows, F.count(F.lit(1)).alias("n"))
+        df = df.observe(rows, F.count(F.lit(1)).alias("n"), *(metrics or []))
     df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
     written = [(int(m), p) for m, p in _partition_folders(spark, out)]
     new = spark.createDataFrame(written, "year_month int, path string")
@@ -144,12 +149,10 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         acts = W.activity(history, saves)
 
         obs = Observation("buckets")
-        buckets = W.bucket_counts(acts).observe(
-            obs, F.count(F.lit(1)).alias("buckets"), F.sum("search_count").alias("searches"),
-            F.sum("save_count").alias("saves"))
-        write_partitioned(spark, buckets, folder, "buckets", clustered=True)
+        write_partitioned(spark, W.bucket_counts(acts), folder, "buckets", rows=obs,
+                          metrics=[F.sum("search_count").alias("searches"), F.sum("save_count").alias("saves")])
         m = obs.get
-        counts.update(buckets=int(m["buckets"] or 0), searches_read=int(m["searches"] or 0),
+        counts.update(buckets=int(m["n"] or 0), searches_read=int(m["searches"] or 0),
                       saves_read=int(m["saves"] or 0))
         b = read_partitioned(spark, folder, "buckets")
 
