@@ -27,23 +27,28 @@ def match_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.match_rate_daily(read_table(spark, base_dir, "search_requests"), read_table(spark, base_dir, "routes"))
 
 
-def next_search_log(history: DataFrame, requests: DataFrame, routes: DataFrame, users: DataFrame) -> DataFrame:
-    """The search log with one new row per logged match; new ids above the existing ones."""
+LOG_COLUMNS = ["id", "user_id", "route_id", "origin", "destination", "searched_at"]
+
+
+def appended_log_rows(history: DataFrame, requests: DataFrame, routes: DataFrame, users: DataFrame) -> DataFrame:
+    """New search-log rows for the matched requests, with ids above the existing ones."""
     matched = M.attach_routes(M.match_requests(requests, routes), routes)
     new = M.log_rows(matched, users)
-    keyed = number_rows(new, ["request_id"], "id", start=max_or_zero(history, "id"))
-    cols = ["id", "user_id", "route_id", "origin", "destination", "searched_at"]
-    return history.distinct().select(*cols).unionByName(keyed.select(*cols))
+    return number_rows(new, ["request_id"], "id", start=max_or_zero(history, "id")).select(*LOG_COLUMNS)
 
 
 def log_searches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append matched requests to the search log and write the next log snapshot."""
-    log = next_search_log(read_table(spark, base_dir, "search_history"),
-                          read_table(spark, base_dir, "search_requests"),
-                          read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "users"))
+    """Append matched requests to the search log; returns the next log (one row per id).
+
+    Only the new rows are written (appended under ``out_dir``); the stored log
+    is not rewritten.
+    """
+    history = read_table(spark, base_dir, "search_history")
+    new = appended_log_rows(history, read_table(spark, base_dir, "search_requests"),
+                            read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "users"))
     out = out_dir or scratch_path(spark, "search_log")
-    log.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    new.write.mode("append").parquet(out)
+    return history.select(*LOG_COLUMNS).distinct().unionByName(spark.read.parquet(out).select(*LOG_COLUMNS))
 
 
 def smart_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,8 +66,7 @@ def smart_search(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     matched.write.mode("overwrite").parquet(f"{out}/matches")
     m = spark.read.parquet(f"{out}/matches")
     logged = M.log_rows(m, users)
-    cols = ["id", "user_id", "route_id", "origin", "destination", "searched_at"]
-    new_log = number_rows(logged, ["request_id"], "id", start=max_or_zero(history, "id")).select(*cols)
+    new_log = number_rows(logged, ["request_id"], "id", start=max_or_zero(history, "id")).select(*LOG_COLUMNS)
     new_log.write.mode("overwrite").parquet(f"{out}/search_log_appended")
     M.bump_counters(routes, M.loggable(m, users)).write.mode("overwrite").parquet(f"{out}/routes")
     rid = F.when(F.col("reversed"), F.concat("canonical_route_id", F.lit("_rev"))).otherwise(F.col("canonical_route_id"))
