@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# White space as the route finder's browser and server code see it: ASCII
+# White space as the route finder's text rules define it: ASCII
 # tab, line feed, vertical tab, form feed, carriage return, every Unicode
 # space separator (\p{Z}, which includes the no-break space and the line and
 # paragraph separators) and the byte-order mark.
@@ -15,27 +15,25 @@ WS_CLASS = r"\t\n\x{0B}\f\r\p{Z}\x{FEFF}"
 # spaces (how the operational database compares place names and route ids).
 FOLD = "UNICODE_CI_AI_RTRIM"
 
-REV_SUFFIX = "_rev"
-
 
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def js_trim(c) -> Column:
+def trim_space(c) -> Column:
     """Trim all white space in ``WS_CLASS`` from both ends."""
     return F.regexp_replace(col_(c), rf"\A[{WS_CLASS}]+|[{WS_CLASS}]+\z", "")
 
 
 def blank_to_null(c) -> Column:
     """Trimmed text, NULL when nothing remains."""
-    t = js_trim(c)
+    t = trim_space(c)
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
 def is_blank(c) -> Column:
     """True for NULL or text of white space only."""
-    return col_(c).isNull() | (js_trim(c) == "")
+    return col_(c).isNull() | (trim_space(c) == "")
 
 
 def normalize_location(c) -> Column:
@@ -45,7 +43,7 @@ def normalize_location(c) -> Column:
     they are, which is how the matcher compares typed text with place names.
     """
     kept = F.regexp_replace(F.lower(col_(c)), rf"[^a-z0-9{WS_CLASS}]", "")
-    return js_trim(kept)
+    return trim_space(kept)
 
 
 def fold(c) -> Column:
@@ -81,7 +79,7 @@ def fallback_route_id(route_id, origin, destination) -> Column:
 def split_list(c) -> Column:
     """Comma text to a list of trimmed, non-blank pieces; NULL gives an empty list."""
     parts = F.split(F.coalesce(col_(c), F.lit("")), ",")
-    return F.filter(F.transform(parts, lambda x: js_trim(x)), lambda x: x != "")
+    return F.filter(F.transform(parts, lambda x: trim_space(x)), lambda x: x != "")
 
 
 def contains_ci(c, text: str) -> Column:

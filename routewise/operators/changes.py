@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions import itinerary as it
 from routewise.functions.keys import max_or_zero, number_rows
-from routewise.functions.text import blank_to_null, canonical_route_id, ci_key, is_blank, js_trim
+from routewise.functions.text import blank_to_null, canonical_route_id, ci_key, is_blank, trim_space
 from routewise.operators.activity import active_users, role_of
 
 @dataclass
@@ -61,7 +61,7 @@ def _steps_json(c) -> Column:
 
 def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     """Creates in seq order; duplicates (ignoring case, trailing spaces), blanks and bad steps rejected."""
-    c = edits.where(F.col("action") == "create").withColumn("_rid", js_trim("route_id"))
+    c = edits.where(F.col("action") == "create").withColumn("_rid", trim_space("route_id"))
     invalid = _reason((is_blank("route_id") | is_blank("from_location") | is_blank("to_location"), "required"),
                       (~it.steps_complete("steps"), "incomplete steps"))
     c = c.withColumn("reason", invalid).withColumn("_k", ci_key("_rid"))
@@ -72,8 +72,8 @@ def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     dup = (valid.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("duplicate")))
     rejected = c.where(F.col("reason").isNotNull()).unionByName(dup).select(*edits.columns, "reason")
     new = number_rows(accepted, ["seq"], "id", start=max_or_zero(routes, "id")).select(
-        "id", F.col("_rid").alias("route_id"), js_trim("from_location").alias("from_location"),
-        js_trim("to_location").alias("to_location"), blank_to_null("duration").alias("duration"),
+        "id", F.col("_rid").alias("route_id"), trim_space("from_location").alias("from_location"),
+        trim_space("to_location").alias("to_location"), blank_to_null("duration").alias("duration"),
         blank_to_null("fare").alias("fare"), it.mode_text("transport_type").alias("transport_type"),
         _tags_json("tags").alias("tags"), _steps_json("steps").alias("steps"), F.col("ts").alias("created_at"),
         blank_to_null("map_embed_url").alias("map_embed_url"), F.lit(0).cast("bigint").alias("search_count"))
@@ -91,7 +91,7 @@ def update_routes(routes: DataFrame, edits: DataFrame) -> Applied:
         (F.col("_known").isNull(), "unknown route"),
         (is_blank("from_location") | is_blank("to_location"), "required")))
     ok = cand.where(F.col("reason").isNull()).select(
-        "_k", js_trim("from_location").alias("n_from_location"), js_trim("to_location").alias("n_to_location"),
+        "_k", trim_space("from_location").alias("n_from_location"), trim_space("to_location").alias("n_to_location"),
         blank_to_null("duration").alias("n_duration"), blank_to_null("fare").alias("n_fare"),
         blank_to_null("transport_type").alias("n_transport_type"), _tags_json("tags").alias("n_tags"),
         _steps_json("steps").alias("n_steps"), blank_to_null("map_embed_url").alias("n_map_embed_url"))
@@ -125,7 +125,7 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     accepted create or update, its id, counter and creation time from its last
     accepted create (or the stored row).
     """
-    e = edits.withColumn("_k", F.lower(js_trim("route_id")))
+    e = edits.withColumn("_k", F.lower(trim_space("route_id")))
     r = routes.withColumn("_k", F.lower("route_id"))
     init = r.select("_k", F.lit(True).alias("_init")).distinct()
     e = e.join(init, "_k", "left").withColumn("_init", F.coalesce("_init", F.lit(False)))
@@ -148,12 +148,12 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     last_fields = _pick(acc.where(F.col("action") != "delete"), ["_k"], last=True).join(alive_keys, "_k", "left_semi")
     last_create = (_pick(acc.where(F.col("action") == "create"), ["_k"], last=True)
                    .join(alive_keys, "_k", "left_semi")
-                   .select("_k", F.col("seq").alias("_cseq"), js_trim("route_id").alias("_crid"),
+                   .select("_k", F.col("seq").alias("_cseq"), trim_space("route_id").alias("_crid"),
                            F.col("ts").alias("_cts")))
     new_ids = number_rows(last_create, ["_cseq"], "_cid", start=max_or_zero(routes, "id")).select(
         "_k", "_cid", "_crid", "_cts")
     fields = last_fields.select(
-        "_k", js_trim("from_location").alias("n_from_location"), js_trim("to_location").alias("n_to_location"),
+        "_k", trim_space("from_location").alias("n_from_location"), trim_space("to_location").alias("n_to_location"),
         blank_to_null("duration").alias("n_duration"), blank_to_null("fare").alias("n_fare"),
         blank_to_null("transport_type").alias("n_transport_type"), _tags_json("tags").alias("n_tags"),
         _steps_json("steps").alias("n_steps"), blank_to_null("map_embed_url").alias("n_map_embed_url"))
@@ -182,7 +182,7 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
 def register_users(users: DataFrame, events: DataFrame, role: str = "user") -> Applied:
     """Sign-ups in seq order: trimmed name, normalised unused email, active, new id."""
     s = (events.where(F.col("action") == "signup")
-         .withColumn("_name", js_trim("name")).withColumn("_email", F.lower(js_trim("email")))
+         .withColumn("_name", trim_space("name")).withColumn("_email", F.lower(trim_space("email")))
          .withColumn("_k", ci_key("_email")))
     s = s.withColumn("reason", _reason((is_blank("name") | is_blank("email"), "required")))
     valid = s.where(F.col("reason").isNull())
@@ -363,7 +363,7 @@ def toggle_saves(saves: DataFrame, actions: DataFrame, users: DataFrame) -> Appl
 def add_comments(comments: DataFrame, actions: DataFrame, users: DataFrame) -> Applied:
     """Posts by active users: trimmed, non-blank text under the canonical route id, no rating."""
     ok, bad = _by_active(actions, users, "actor_id", "add")
-    ok = ok.withColumn("_text", js_trim("comment"))
+    ok = ok.withColumn("_text", trim_space("comment"))
     blank = ok.where(F.col("_text").isNull() | (F.col("_text") == "")).withColumn("reason", F.lit("blank"))
     good = ok.where(F.col("_text").isNotNull() & (F.col("_text") != ""))
     new = number_rows(good, ["seq"], "id", start=max_or_zero(comments, "id")).select(

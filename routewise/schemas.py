@@ -6,8 +6,6 @@ from pyspark.sql import types as T
 
 L, S, I, TS, D, B = T.LongType(), T.StringType(), T.IntegerType(), T.TimestampType(), T.DateType(), T.BooleanType()
 
-
-
 _ATOMS = {"bigint": L, "string": S, "int": I, "timestamp": TS, "date": D, "boolean": B,
           "rating": T.DecimalType(3, 2), "double": T.DoubleType()}
 
