@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewise.operators import warehouse as W
 from routewise.plans import refresh
+from routewise.plans.warehouse_cache import root_for_inputs
 from routewise.session import scratch_path
 from routewise.sources.tables import read_table
 
@@ -54,9 +55,15 @@ def fact_route_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Full refresh published as a snapshot; returns its facts with natural keys."""
-    root = root or scratch_path(spark, "warehouse")
+    """Full refresh published as a snapshot; returns its facts with natural keys.
+
+    By default it refreshes the warehouse that the analytics jobs read for
+    these input files.
+    """
+    root = root or root_for_inputs(spark, base_dir)
     result = refresh.refresh_warehouse(spark, *_logs(spark, base_dir), root=root)
+    if not result.success:
+        raise RuntimeError(f"warehouse refresh failed: {result.error}")
     return refresh.published_facts(spark, root, result.version)
 
 

@@ -40,10 +40,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:20]
 
 
+def root_for_inputs(spark: SparkSession, base_dir: str) -> str:
+    """Where the warehouse for the current input files of ``base_dir`` is published."""
+    fp = fingerprint(spark, [table_path(base_dir, t) for t in INPUTS])
+    return f"{shared_dir(spark)}/routewise/stars/{fp}"
+
+
 def star_for_inputs(spark: SparkSession, base_dir: str) -> Star:
     """The published star over the accounts, search log and saves in ``base_dir``."""
-    fp = fingerprint(spark, [table_path(base_dir, t) for t in INPUTS])
-    root = f"{shared_dir(spark)}/routewise/stars/{fp}"
+    root = root_for_inputs(spark, base_dir)
     if snapshots.latest_version(spark, root) is None:
         h, s, u = (read_table(spark, base_dir, t) for t in INPUTS)
         result = refresh.refresh_warehouse(spark, h, s, u, root)
