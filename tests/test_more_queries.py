@@ -115,3 +115,30 @@ def test_reach_sketch_path_on_large_groups(spark):
                                    F.lit("B").alias("destination"), t0.alias("searched_at")))
     r = route_reach(h).collect()
     assert len(r) == 1 and r[0].month == "2026-03" and abs(r[0].reach - 20000) <= 0.05 * 20000
+
+
+def test_dashboard_panels_equal_their_queries(spark, sf001):
+    import json
+    from routewise.jobs import accounts
+    panels = {}
+    for r in analytics.dashboard_refresh(spark, sf001).collect():
+        panels.setdefault(r.panel, []).append((r.position, json.loads(r.payload)))
+    assert set(panels) == {"summary", "most_searched", "top_destinations", "most_saved", "trend", "site_stats"}
+    summary = analytics.search_summary(spark, sf001).first().asDict()
+    assert panels["summary"] == [(1, summary)]
+    top = [r.asDict() for r in analytics.most_searched(spark, sf001).collect()]
+    assert [p for _, p in sorted(panels["most_searched"], key=lambda x: x[0])] == top
+    stats = accounts.site_stats(spark, sf001).first().asDict()
+    assert panels["site_stats"][0][1] == stats
+
+
+def test_report_export_round_trip(spark, sf001, tmp_path):
+    from routewise.jobs import exports
+    out = exports.report_export(spark, sf001, "route-popularity", path=str(tmp_path / "r"))
+    want = analytics.route_popularity(spark, sf001).collect()
+    got = out.collect()
+    assert out.columns[0] == "Route Id" and len(got) == len(want)
+    assert sorted((r["Route Id"], int(r["Total Searches"])) for r in got) == \
+        sorted((w.route_id, w.total_searches) for w in want)
+    with pytest.raises(ValueError):
+        exports.report_export(spark, sf001, "no-such-report")
