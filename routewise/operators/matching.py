@@ -28,6 +28,8 @@ Plan (exact, no cross product)
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,16 +85,39 @@ def place_anchors(places: DataFrame) -> DataFrame:
     return (tri.join(freq, "g").withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("t", "g"))
 
 
-def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
+@dataclass
+class CatalogIndex:
+    """Catalogue-side structures of the matcher, built once per catalogue.
+
+    ``edges`` are the directed routes, ``places`` the distinct normalised
+    place names, ``substrings`` every substring of every place and
+    ``anchors`` each place's rarest trigram.  All are catalogue-sized.
+    """
+    edges: DataFrame
+    places: DataFrame
+    substrings: DataFrame
+    anchors: DataFrame
+
+    @staticmethod
+    def build(routes: DataFrame, keep=None) -> "CatalogIndex":
+        """Index ``routes``; ``keep`` (e.g. a checkpoint) materializes each part."""
+        keep = keep or (lambda df: df)
+        edges = keep(directed_edges(routes))
+        places = keep(edges.select(F.col("start").alias("t")).distinct())
+        return CatalogIndex(edges, places, keep(place_index(places)), keep(place_anchors(places)))
+
+
+def text_scores(texts: DataFrame, places: DataFrame | CatalogIndex) -> DataFrame:
     """(q, t, score) for every distinct normalised text and place with a positive score."""
+    index = places if isinstance(places, CatalogIndex) else None
     q = texts.select("q").distinct()
-    t = places.select("t").distinct()
-    idx = place_index(t)
+    t = index.places if index else places.select("t").distinct()
+    idx = index.substrings if index else place_index(t)
     # t contains q (equality and the empty text included).
     in_place = q.join(idx, q["q"] == idx["sub"]).select("q", "t")
     # q contains t, for t of 3+ characters: q holds t's anchor trigram; confirm.
     qtri = _grams(q, "q", 3)
-    anchors = place_anchors(t)
+    anchors = index.anchors if index else place_anchors(t)
     in_text = (qtri.join(anchors, "g").select("q", "t").distinct()
                .where(F.contains(F.col("q"), F.col("t"))))
     # q contains a place of 1 or 2 characters.
@@ -131,7 +156,7 @@ def _best(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
+def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex) -> DataFrame:
     """(a, b, id, reversed, score): the best directed route per distinct normalised pair.
 
     Two-sided candidates are pruned with a lower bound that is a real score:
@@ -140,11 +165,11 @@ def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     ``sa >= 2 * bound - best_sb`` could still reach the bound.  Equal scores
     are kept, so ties still go to the lowest (id, reversed).
     """
-    edges = materialize(directed_edges(routes))
+    index = routes if isinstance(routes, CatalogIndex) else CatalogIndex.build(routes, materialize)
+    edges = index.edges
     texts = pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q")))
-    places = edges.select(F.col("start").alias("t"))
     # Scores feed both ends and the one-sided candidates: compute them once.
-    s = materialize(text_scores(texts, places))
+    s = materialize(text_scores(texts, index))
     best_s = s.groupBy("q").agg(F.max("score").alias("_max"))
     sa = s.select(F.col("q").alias("a"), F.col("t").alias("start"), F.col("score").alias("sa"))
     sb = s.select(F.col("q").alias("b"), F.col("t").alias("end"), F.col("score").alias("sb"))
@@ -179,7 +204,8 @@ def best_for_pairs(pairs: DataFrame, routes: DataFrame) -> DataFrame:
     return _best(both.unionByName(one_sided), ["a", "b"])
 
 
-def match_requests(requests: DataFrame, routes: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def match_requests(requests: DataFrame, routes: DataFrame | CatalogIndex,
+                   min_score: float = MIN_SCORE) -> DataFrame:
     """Distinct requests with their best route: request columns, id, reversed, score.
 
     Requests without a route at ``min_score`` or with an empty text are left out.
