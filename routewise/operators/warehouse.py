@@ -2,11 +2,10 @@
 
 Plan at scale
 -------------
-* Searches and saves are unioned with 0/1 measures and hash-partitioned once
-  on the bucket key (date, route id, user).  Copies of a search share every
-  column, so they land in the same partition and are removed there by a
-  grouping on (bucket, id) that needs no second shuffle.  All fact-sized
-  aggregates have numeric buffers only, so they stay hash aggregates.
+* Searches and saves are unioned and aggregated twice: per (bucket, id),
+  which removes copies of a search and spreads even a very hot bucket over
+  all tasks, then per bucket (date, route id, user) from partial counts.
+  All fact-sized aggregates have numeric buffers only (hash aggregation).
 * Route ids that differ only in case, accents or trailing spaces are one
   route.  That collated comparison sorts, so it runs on the distinct route
   ids (catalogue-sized), never on the log.
@@ -87,15 +86,13 @@ def activity(history: DataFrame, saves: DataFrame) -> DataFrame:
 def bucket_counts(acts: DataFrame) -> DataFrame:
     """Per (date_key, rid, user_id): search and save counts and the lowest id of each kind.
 
-    One hash shuffle of the log rows on the bucket key: it clusters every
-    bucket, so both aggregations run without another shuffle and copies of a
-    search are dropped inside it.  A bucket is one day of one route for one
-    user, so even the hot route or the anonymous user spreads over many
-    buckets.  (Range partitioning here would read the whole log twice, once
-    to sample the ranges.)
+    Two aggregations, both combined inside each task before their shuffle.
+    The first removes copies of a search and is shuffled on (bucket, id), so
+    even a bucket holding a large share of all rows spreads over every task.
+    The second counts per bucket from at most one partial row per bucket and
+    task.  Aggregate buffers are numeric only, so both are hash aggregations.
     """
-    per_row = (acts.repartition(*BUCKET)
-               .groupBy(*BUCKET, "src", "id").agg(F.count(F.lit(1)).alias("_copies")))
+    per_row = acts.groupBy(*BUCKET, "src", "id").agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.groupBy(*BUCKET).agg(
         F.count(F.when(F.col("src") == SEARCH, 1)).cast("bigint").alias("search_count"),
         F.count(F.when(F.col("src") == SAVE, 1)).cast("bigint").alias("save_count"),

@@ -166,3 +166,13 @@ def test_rollup_levels_add_up(spark, tiny):
     assert days == months
     grand = [r.total_searches for r in rows if r.level == "grand_total"][0]
     assert grand == sum(r.total_searches for r in rows if r.level == "year")
+
+
+def test_bucket_plan_combines_before_each_shuffle(spark, tiny):
+    h, s = read_table(spark, tiny, "search_history"), read_table(spark, tiny, "saved_routes")
+    plan = W.bucket_counts(W.activity(h, s))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    # The first shuffle carries the row id, so one hot bucket spreads over all tasks.
+    assert any("id#" in e and "src#" in e for e in exchanges)
+    assert plan.count("HashAggregate") == 4 and "SortAggregate" not in plan
