@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions import itinerary as it
 from routewise.functions.keys import max_or_zero, number_rows
+from routewise.functions.scans import last_value, running_sum
 from routewise.functions.text import blank_to_null, canonical_route_id, ci_key, is_blank, trim_space
 from routewise.operators.activity import active_users, role_of
 
@@ -132,9 +133,8 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     valid_create = ((F.col("action") == "create") & ~is_blank("from_location") & ~is_blank("to_location")
                     & ~is_blank("route_id") & it.steps_complete("steps"))
     flip = F.when(valid_create, F.lit(True)).when(F.col("action") == "delete", F.lit(False))
-    w = Window.partitionBy("_k").orderBy("seq")
-    before = F.last(flip, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    e = e.withColumn("_exists", F.coalesce(before, F.col("_init")))
+    e = last_value(e, ["_k"], "seq", flip, "_flip_before", inclusive=False)
+    e = e.withColumn("_exists", F.coalesce(F.col("_flip_before"), F.col("_init"))).drop("_flip_before")
     reason = _reason(
         ((F.col("action") == "create") & F.col("_exists"), "exists"),
         ((F.col("action") == "create") & ~valid_create, "required"),
@@ -238,6 +238,16 @@ def update_users(users: DataFrame, events: DataFrame) -> Applied:
     return Applied(table, rejected)
 
 
+def _status_after(cum: Column, setval: Column, setcum: Column, init: Column) -> Column:
+    """Status after the events so far: the last set (or stored) status, then the toggles since."""
+    base = F.when(setval.isNotNull(), setval).otherwise(init)
+    k = cum - F.coalesce(setcum, F.lit(0))
+    odd = (k % 2) == 1
+    return (F.when(k == 0, base)
+            .when(F.coalesce(base == "active", F.lit(False)), F.when(odd, "restricted").otherwise("active"))
+            .otherwise(F.when(odd, "active").otherwise("restricted")))
+
+
 def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
     """Status sets and toggles in seq order per non-admin user.
 
@@ -252,20 +262,18 @@ def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
                                                           F.lit(False)), "bad status"))))
     ok = e.where(F.col("reason").isNull()).join(
         users.select(F.col("id").alias("user_id"), F.col("status").alias("_init")), "user_id")
-    w = Window.partitionBy("user_id").orderBy("seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     is_set = F.col("action") == "set_status"
-    ok = ok.withColumn("_cum", F.sum(F.when(is_set, 0).otherwise(1)).over(upto))
-    ok = (ok.withColumn("_setval", F.last(F.when(is_set, F.col("status")), ignorenulls=True).over(upto))
-          .withColumn("_setcum", F.last(F.when(is_set, F.col("_cum")), ignorenulls=True).over(upto)))
-    base = F.when(F.col("_setval").isNotNull(), F.col("_setval")).otherwise(F.col("_init"))
-    k = F.col("_cum") - F.coalesce(F.col("_setcum"), F.lit(0))
-    odd = (k % 2) == 1
-    after = (F.when(k == 0, base)
-             .when(F.coalesce(base == "active", F.lit(False)), F.when(odd, "restricted").otherwise("active"))
-             .otherwise(F.when(odd, "active").otherwise("restricted")))
-    ok = ok.withColumn("_after", after)
-    ok = ok.withColumn("_before", F.coalesce(F.lag("_after").over(w), F.col("_init")))
+    keys = ["user_id"]
+    ok = running_sum(ok, keys, "seq", F.when(is_set, 0).otherwise(1), "_cum")
+    ok = running_sum(ok, keys, "seq", F.lit(1), "_n_before", inclusive=False)
+    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("status")), "_setval")
+    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("status")), "_setval_prev", inclusive=False)
+    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("_cum")), "_setcum")
+    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("_cum")), "_setcum_prev", inclusive=False)
+    toggled = F.when(is_set, 0).otherwise(1)
+    ok = ok.withColumn("_after", _status_after(F.col("_cum"), F.col("_setval"), F.col("_setcum"), F.col("_init")))
+    ok = ok.withColumn("_before", F.when(F.col("_n_before") == 0, F.col("_init")).otherwise(
+        _status_after(F.col("_cum") - toggled, F.col("_setval_prev"), F.col("_setcum_prev"), F.col("_init"))))
     changed = ok.where(~F.col("_after").eqNullSafe(F.col("_before")))
     final = _pick(ok.select("user_id", "seq", "_after"), ["user_id"], last=True).select(
         F.col("user_id").alias("id"), "_after")
