@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions import itinerary as it
 from routewise.functions.keys import max_or_zero, number_rows
-from routewise.functions.scans import last_value, running_sum
+from routewise.functions.scans import Running, last_value, scan
 from routewise.functions.text import blank_to_null, canonical_route_id, ci_key, is_blank, trim_space
 from routewise.operators.activity import active_users, role_of
 
@@ -264,12 +264,14 @@ def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
         users.select(F.col("id").alias("user_id"), F.col("status").alias("_init")), "user_id")
     is_set = F.col("action") == "set_status"
     keys = ["user_id"]
-    ok = running_sum(ok, keys, "seq", F.when(is_set, 0).otherwise(1), "_cum")
-    ok = running_sum(ok, keys, "seq", F.lit(1), "_n_before", inclusive=False)
-    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("status")), "_setval")
-    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("status")), "_setval_prev", inclusive=False)
-    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("_cum")), "_setcum")
-    ok = last_value(ok, keys, "seq", F.when(is_set, F.col("_cum")), "_setcum_prev", inclusive=False)
+    set_value = F.when(is_set, F.col("status"))
+    ok = scan(ok, keys, "seq", [Running("_cum", "sum", F.when(is_set, 0).otherwise(1)),
+                                Running("_n_before", "sum", F.lit(1), inclusive=False),
+                                Running("_setval", "last", set_value),
+                                Running("_setval_prev", "last", set_value, inclusive=False)])
+    set_cum = F.when(is_set, F.col("_cum"))
+    ok = scan(ok, keys, "seq", [Running("_setcum", "last", set_cum),
+                                Running("_setcum_prev", "last", set_cum, inclusive=False)])
     toggled = F.when(is_set, 0).otherwise(1)
     ok = ok.withColumn("_after", _status_after(F.col("_cum"), F.col("_setval"), F.col("_setcum"), F.col("_init")))
     ok = ok.withColumn("_before", F.when(F.col("_n_before") == 0, F.col("_init")).otherwise(
