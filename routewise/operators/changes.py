@@ -20,6 +20,7 @@ from routewise.functions.keys import max_or_zero, number_rows
 from routewise.functions.scans import Running, last_value, scan
 from routewise.functions.text import blank_to_null, canonical_route_id, ci_key, is_blank, trim_space
 from routewise.operators.activity import active_users, role_of
+from routewise.session import materialize
 
 @dataclass
 class Applied:
@@ -140,7 +141,8 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
         ((F.col("action") == "create") & ~valid_create, "required"),
         ((F.col("action").isin("update", "delete")) & ~F.col("_exists"), "unknown route"),
         (~F.col("action").isin("create", "update", "delete"), "unknown action"))
-    e = e.withColumn("reason", reason)
+    # The scanned edits feed several picks below: compute them once.
+    e = materialize(e.withColumn("reason", reason))
     acc = e.where(F.col("reason").isNull())
     last_any = _pick(acc, ["_k"], last=True)
     alive_keys = last_any.where(F.col("action") != "delete").select("_k")
@@ -273,6 +275,7 @@ def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
     ok = scan(ok, keys, "seq", [Running("_setcum", "last", set_cum),
                                 Running("_setcum_prev", "last", set_cum, inclusive=False)])
     toggled = F.when(is_set, 0).otherwise(1)
+    ok = materialize(ok)
     ok = ok.withColumn("_after", _status_after(F.col("_cum"), F.col("_setval"), F.col("_setcum"), F.col("_init")))
     ok = ok.withColumn("_before", F.when(F.col("_n_before") == 0, F.col("_init")).otherwise(
         _status_after(F.col("_cum") - toggled, F.col("_setval_prev"), F.col("_setcum_prev"), F.col("_init"))))
