@@ -27,8 +27,9 @@ def route_reach(history: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_
     large = est.where(F.col("_est") >= exact_below).select("route_id", "month",
                                                             F.col("_est").cast("double").alias("reach"))
     small = est.where(F.col("_est") < exact_below).select("route_id", "month")
-    # De-duplicate first (combined per task, shuffled by user), so a small
-    # group with very many rows never arrives whole in one task.
-    exact = (s.distinct().join(small, ["route_id", "month"], "left_semi")
+    # Only rows of small groups go on: the semi-join is broadcast when the
+    # small-group list is small, and split by adaptive execution when one
+    # group is skewed.  The de-duplication then combines inside each task.
+    exact = (s.join(small, ["route_id", "month"], "left_semi").distinct()
              .groupBy("route_id", "month").agg(F.count(F.lit(1)).cast("double").alias("reach")))
     return large.unionByName(exact)
