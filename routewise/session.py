@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            sc.setCheckpointDir(d)
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
