@@ -114,3 +114,16 @@ def test_validate_rows(spark):
     assert sorted(r.id for r in acc.collect()) == [1, 2, 5]
     assert acc.where("id = 5").collect()[0].tags == []
     assert sorted(r.id for r in rej.collect()) == [3, 4]
+
+
+def test_normalisation_equals_rule_on_random_text(spark):
+    import random
+    from tests.bruteforce import normalize
+    rnd = random.Random(11)
+    # Made-up strings mixing ASCII, accents, the Kelvin sign, a dotted capital I and Unicode spaces.
+    alphabet = list("abcXYZ019 -_.,!?()") + ["é", "Ñ", "ü", "K", "İ", " ", "　", "﻿",
+                                             "\t", "\n", " ", "​", "ß", "Σ"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 25))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.n for r in df.select("i", normalize_location("t").alias("n")).collect()}
+    assert got == {i: normalize(t) for i, t in enumerate(texts)}
