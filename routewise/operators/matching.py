@@ -122,7 +122,10 @@ def text_scores(texts: DataFrame, places: DataFrame | CatalogIndex) -> DataFrame
                .where(F.contains(F.col("q"), F.col("t"))))
     # q contains a place of 1 or 2 characters.
     short = t.where(F.length("t").between(1, 2)).select(F.col("t").alias("g"), "t")
-    in_text_short = _grams(q, "q", 1).unionByName(_grams(q, "q", 2)).join(short, "g").select("q", "t")
+    # Only when such places exist: otherwise no text's 1- and 2-grams are made.
+    q_short = q.where(short.exists())
+    in_text_short = (_grams(q_short, "q", 1).unionByName(_grams(q_short, "q", 2)).join(short, "g")
+                     .select("q", "t"))
     # Every text contains an empty place name, if the catalogue has one.
     empty_place = q.where(t.where(F.col("t") == "").exists()).select("q", F.lit("").alias("t"))
     # A token of 3+ characters inside t.
