@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm import lines, packing, secrets, shards, simhash, token_files, tokens
+from routewise.llm import language, leaks, lines, packing, secrets, shards, simhash, token_files, tokens
 from routewise.session import scratch_path
 from routewise.sources.tables import table_path
 
@@ -51,3 +51,16 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines that documents share with many others, equal or one edit apart, per document."""
     return lines.repeated_lines(documents(spark, tables))
+
+
+def leaked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return leaks.find_leaks(documents(spark, tables), spark.read.parquet(table_path(tables, "benchmark")))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of all documents, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables)
+    held_out = language.held_out(F.col("doc_id"))
+    samples = language.learn_languages(docs.where(~held_out))
+    return language.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

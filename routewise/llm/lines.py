@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routewise.llm.joins import broadcast_if_small
 from routewise.session import scratch_path
 
 EDITS = 1
 LEAST_CHARS = 16
 COPIES = 6
-BROADCAST_ROWS = 1_000_000
 
 
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
@@ -78,11 +78,6 @@ def _segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*own), F.array_distinct(F.array(*probes))
 
 
-def _broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Narrow rows that are few enough for every executor are sent there; otherwise Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links (a, b), both ways, between different lines at most ``edits`` edits apart.
 
@@ -97,7 +92,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     folder = scratch_path(spark, "line-pairs")
     index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(folder)
     pairs = spark.read.parquet(folder)
-    wanted = _broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     texts = long.join(wanted, "line_id", "left_semi").select("line_id", F.split("line", "").alias("chars"))
     chars = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("chars").alias("x")), "a")
              .join(texts.select(F.col("line_id").alias("b"), F.col("chars").alias("y")), "b"))
@@ -135,7 +130,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id
              # Only the line that came first keeps an occurrence, in its first document.
              F.when(F.col("near_first").isNull() | (F.struct("first_doc", "line_id") < F.col("near_first")), F.col("first_doc")).alias("kept_in"))
      .write.parquet(folder))
-    marked = _broadcast_if_small(spark.read.parquet(folder))
+    marked = broadcast_if_small(spark.read.parquet(folder))
     found = (lines.select("doc_id", "at", F.xxhash64("line").alias("line_id")).join(marked, "line_id")
              .groupBy("doc_id", "line_id").agg(F.first("links").alias("links"), F.first("often").alias("often"), F.first("kept_in").alias("kept_in"),
                                                F.array_sort(F.collect_list("at")).alias("at"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routewise.llm.components import connected_components
+from routewise.llm.joins import without_documents
 from routewise.session import materialize
 
 SEED = 42
@@ -181,3 +182,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, id_col: st
     named = (distinct.join(groups, F.col("doc_id") == F.col("node"), "left")
              .select("code", F.coalesce("component", "doc_id").alias("component_id")))
     return coded.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The smallest document of each group of near-duplicates, with all its columns."""
+    groups = near_duplicates(docs, words, radius, id_col, text_col)
+    return without_documents(docs, materialize(groups.where("doc_id != component_id").select("doc_id")), id_col)
