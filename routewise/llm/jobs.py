@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm import language, leaks, lines, packing, secrets, shards, simhash, token_files, tokens
+from routewise.llm import language, leaks, lines, packing, passages, secrets, shards, simhash, token_files, tokens
 from routewise.session import scratch_path
 from routewise.sources.tables import table_path
 
@@ -64,3 +64,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = language.held_out(F.col("doc_id"))
     samples = language.learn_languages(docs.where(~held_out))
     return language.identify_languages(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove 400-byte strings that occur more than once in all documents; what is left is named by its SHA-256."""
+    kept = passages.remove_repeated_passages(documents(spark, tables))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
