@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Rows of a few numbers go to every executor if they are few; else Spark shuffles both sides of their join."""
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+def broadcast_if_small(narrow: DataFrame, items: str | None = None) -> DataFrame:
+    """Narrow rows go to every executor if they are few; else Spark shuffles both sides of their join.
+
+    ``items`` names a list column whose entries count instead of the rows.
+    """
+    size = narrow.agg(F.coalesce(F.sum(F.size(items) if items else F.lit(1)), F.lit(0))).first()[0]
+    return F.broadcast(narrow) if size <= BROADCAST_ROWS else narrow
 
 
 def without_documents(docs: DataFrame, gone: DataFrame, id_col: str = "doc_id") -> DataFrame:

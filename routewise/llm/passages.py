@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = distinct.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     (distinct.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "hash", "members", "place", "start", "windows")).alias("wanted"))
      .write.parquet(f"{folder}/wanted"))
-    docs.join(broadcast_if_small(spark.read.parquet(f"{folder}/wanted")), "doc_id").select("text", "wanted").mapInArrow(
+    docs.join(broadcast_if_small(spark.read.parquet(f"{folder}/wanted"), "wanted"), "doc_id").select("text", "wanted").mapInArrow(
         read, "key bigint, hash bigint, members bigint, place bigint, bytes binary").write.parquet(f"{folder}/bytes")
     rows = spark.read.parquet(f"{folder}/bytes")
     ordered = rows.where(F.col("members") <= LARGEST_SORT).drop("members").repartition("key").sortWithinPartitions("key")
@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     folder = scratch_path(docs.sparkSession, "repeated-spans")
     repeated_spans(texts).write.parquet(folder)
-    spans = broadcast_if_small(docs.sparkSession.read.parquet(folder))
+    spans = broadcast_if_small(docs.sparkSession.read.parquet(folder), "spans")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
