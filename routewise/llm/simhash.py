@@ -136,11 +136,18 @@ def link_fingerprints(codes: DataFrame, radius: int) -> DataFrame:
         rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
         codes = codes.withColumn("rank", rank)
         rank = F.col("rank")
-    count = codes.count()
     # Signed order with the top bit flipped is the unsigned order of ranks.
-    ordered = codes.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-1 << 63)))
-    blocks = materialize(ordered.repartitionByRange(max(1, -(-count // BLOCK)), "rank")
-                         .select("code", "doc_id", F.spark_partition_id().alias("block")))
+    ordered = materialize(codes.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-1 << 63))))
+    count = -(-ordered.count() // BLOCK)
+    parts = [i / count for i in range(1, count)]
+    limits = np.array(ordered.agg(F.percentile_approx("rank", parts, 100 * count)).first()[0] if parts else [], "i8")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.searchsorted(limits, batch["rank"].to_numpy()).astype("i4")
+            yield pa.RecordBatch.from_arrays([batch["code"], batch["doc_id"], pa.array(block)], ["code", "doc_id", "block"])
+
+    blocks = materialize(ordered.select("code", "doc_id", "rank").mapInArrow(place, "code bigint, doc_id bigint, block int"))
     numbers, patterns, masks = _block_patterns(blocks)
     if not len(numbers):
         return codes.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
