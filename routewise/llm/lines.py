@@ -62,7 +62,10 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
 
 
 def _segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Keys of a line's own segments, and of the places where other lines' segments may lie in it."""
+    """Keys of a line's own segments, and of the places where other lines' segments may lie in it.
+
+    A probe also tells whether it looks for shorter lines.
+    """
     parts = edits + 1
 
     def key(i: int, length: Column, moved: int) -> Column:
@@ -73,8 +76,8 @@ def _segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
 
     own = [key(i, F.length(line), 0) for i in range(parts)]
     # An edit before a segment moves it, one behind it does not; both kinds share the same allowance.
-    probes = [key(i, F.length(line) - less, moved) for less in range(parts) for i in range(parts)
-              for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)]
+    probes = [F.struct(key(i, F.length(line) - less, moved).alias("key"), F.lit(less > 0).alias("shorter")) for less in range(parts)
+              for i in range(parts) for moved in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)]
     return F.array(*own), F.array_distinct(F.array(*probes))
 
 
@@ -88,9 +91,10 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     long = lines.where(F.length("line") >= LEAST_CHARS)
     own, probes = _segment_keys(F.col("line"), edits)
     index = long.select(F.explode(own).alias("key"), F.col("line_id").alias("a"))
-    probe = long.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"))
+    probe = long.select(F.inline(probes), F.col("line_id").alias("b"))
     folder = scratch_path(spark, "line-pairs")
-    index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(folder)
+    # Lines of equal length probe each other; one of the two finds is enough.
+    index.join(probe, "key").where("shorter OR a < b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(folder)
     pairs = spark.read.parquet(folder)
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     texts = long.join(wanted, "line_id", "left_semi").select("line_id", F.split("line", "").alias("chars"))
