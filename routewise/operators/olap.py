@@ -297,10 +297,17 @@ def route_popularity(star: Star, destination=None, limit=100) -> DataFrame:
 
     The rank of a row in the top ``limit`` counts only routes with more
     searches, all of which are in that prefix, so ranking the prefix (at most
-    ``limit`` rows) equals ranking every route.
+    ``limit`` rows) equals ranking every route.  Without a limit, the routes of
+    each total are counted first and only the distinct totals are ranked.
     """
     j = star_join(star, destination=destination)
     per = _totals(j, "route_key", "route_id", "origin", "destination")
+    if limit is None:
+        above = F.sum("count").over(Window.orderBy(F.desc("total_searches")).rowsBetween(Window.unboundedPreceding, -1))
+        ranks = per.groupBy("total_searches").count().select(
+            "total_searches", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("popularity_rank"))
+        return (per.join(ranks, "total_searches").orderBy(F.desc("total_searches"), "route_id")
+                .select("route_id", "origin", "destination", "total_searches", "total_saves", "popularity_rank"))
     top = per.orderBy(F.desc("total_searches"), "route_id").limit(int(limit))
     rank = F.rank().over(Window.orderBy(F.desc("total_searches")))
     return (top.select("route_id", "origin", "destination", "total_searches", "total_saves",

@@ -1,12 +1,9 @@
 """Approximate reach: distinct signed-in searchers per route and month.
 
-HyperLogLog++ sketches merge in the partial aggregate, so each task ships
-one small sketch per group instead of the user ids, and the hot route costs
-no more than any other.  A sketch's error is relative to the count only for
-large groups: in a group of a few users one register collision is already a
-whole user.  Groups whose estimate is below ``exact_below`` are therefore
-counted exactly, which touches at most ``exact_below`` distinct users per
-such group.  Repeated log rows do not change a distinct count.
+HyperLogLog sketches merge in the partial aggregate, so each task ships one
+small sketch per group instead of the user ids, and the hot route costs no more
+than any other.  One pass over the log and one method serve groups of every
+size.  Repeated log rows do not change a distinct count.
 """
 
 from __future__ import annotations
@@ -16,20 +13,10 @@ from pyspark.sql import functions as F
 
 from routewise.functions.dates import utc_date
 
-EXACT_BELOW = 1000
 
-
-def route_reach(history: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(route_id, month 'YYYY-MM', reach) for signed-in searches with a route id."""
-    s = (history.where(F.col("user_id").isNotNull() & F.col("route_id").isNotNull() & (F.col("route_id") != ""))
-         .select("route_id", F.date_format(utc_date("searched_at"), "yyyy-MM").alias("month"), "user_id"))
-    est = s.groupBy("route_id", "month").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    large = est.where(F.col("_est") >= exact_below).select("route_id", "month",
-                                                            F.col("_est").cast("double").alias("reach"))
-    small = est.where(F.col("_est") < exact_below).select("route_id", "month")
-    # Only rows of small groups go on: the semi-join is broadcast when the
-    # small-group list is small, and split by adaptive execution when one
-    # group is skewed.  The de-duplication then combines inside each task.
-    exact = (s.join(small, ["route_id", "month"], "left_semi").distinct()
-             .groupBy("route_id", "month").agg(F.count(F.lit(1)).cast("double").alias("reach")))
-    return large.unionByName(exact)
+def route_reach(history: DataFrame, precision: int = 14) -> DataFrame:
+    """(route_id, month 'YYYY-MM', reach) for signed-in searches with a route id; sketches have 2^precision registers."""
+    signed_in = history.where(F.col("user_id").isNotNull() & F.col("route_id").isNotNull() & (F.col("route_id") != ""))
+    month = F.date_format(utc_date("searched_at"), "yyyy-MM").alias("month")
+    return signed_in.groupBy("route_id", month).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("reach"))

@@ -169,7 +169,7 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         W.dim_date(spark, *calendar).write.parquet(f"{folder}/dim_date")
         snapshots.commit(spark, folder)
     except Exception as exc:  # the run record says what failed; readers keep the old snapshot
-        error = f"{type(exc).__name__}: {exc}"[:2000]
+        error = f"{type(exc).__name__}: {exc}"
     result = RefreshResult(version if error is None else None, error is None, error=error, **counts)
     _append_run(spark, root, run_at, result, version)
     return result

@@ -19,6 +19,8 @@ def table_path(base_dir: str, table: str) -> str:
 
 def scan_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Full scan of ``table`` stored at ``path`` with its declared schema."""
+    # JSON texts of the tables may repeat a key; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
 
 

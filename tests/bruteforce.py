@@ -1,38 +1,30 @@
-"""Plain-Python statements of the matching rules, for checking the Spark plans."""
+"""The matching rules stated as tiers of points, for checking the Spark plans over every route."""
 
 from __future__ import annotations
 
-import re
+from fractions import Fraction
+from itertools import product
 
-WS = "\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
-_drop = re.compile(f"[^a-z0-9{WS}]")
-_trim = re.compile(f"^[{WS}]+|[{WS}]+$")
+SPACES = set("\t\n\x0b\x0c\r \u00a0\u1680\u2028\u2029\u202f\u205f\u3000\ufeff") | {chr(c) for c in range(0x2000, 0x200B)}
+KEPT = set("abcdefghijklmnopqrstuvwxyz0123456789") | SPACES
 
 
-def normalize(s: str) -> str:
-    return _trim.sub("", _drop.sub("", s.lower()))
+def normalize(text: str) -> str:
+    """Lower-case letters, digits and inner white space of a typed text."""
+    return "".join(filter(KEPT.__contains__, text.lower())).strip("".join(SPACES))
 
 
-def score(q: str, t: str) -> float:
-    if q == t:
-        return 100.0
-    if q in t or t in q:
-        return 80.0
-    words = q.split(" ")
-    hits = [w for w in words if len(w) > 2 and w in t]
-    return (len(hits) / len(words)) * 60
+def score(typed: str, place: str) -> float:
+    """Points of the first tier that applies: equal, one inside the other, else up to 60 by shared words."""
+    shared = Fraction(sum(len(w) >= 3 and place.count(w) > 0 for w in typed.split(" ")), typed.count(" ") + 1)
+    tiers = {100: {typed} == {place}, 80: place.count(typed) + typed.count(place) > 0}
+    return float(next((points for points, applies in tiers.items() if applies), 60 * shared))
 
 
 def best_route(from_text, to_text, routes):
-    """routes: list of (id, from_location, to_location) sorted by id."""
-    a, b = normalize(from_text), normalize(to_text)
-    best, best_score, rev = None, 0.0, False
-    for rid, f, t in routes:
-        nf, nt = normalize(f), normalize(t)
-        fwd = (score(a, nf) + score(b, nt)) / 2
-        if fwd > best_score:
-            best, best_score, rev = rid, fwd, False
-        back = (score(a, nt) + score(b, nf)) / 2
-        if back > best_score:
-            best, best_score, rev = rid, back, True
-    return best, rev, best_score
+    """(id, reversed, score) of the most points; the earlier route, then the forward direction, wins a tie."""
+    ends = [normalize(from_text), normalize(to_text)]
+    ranked = [(sum(map(score, ends, map(normalize, places[::-1] if back else places))) / 2, -order, not back, route)
+              for (order, (route, *places)), back in product(enumerate(routes), (False, True))]
+    points, _, forward, route = max(ranked, default=(0.0, 0, True, None))
+    return (route, not forward, points) if points else (None, False, 0.0)
