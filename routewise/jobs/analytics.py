@@ -106,9 +106,9 @@ def usage_dice(spark: SparkSession, base_dir: str, destination=None, month=6) ->
     return olap.usage_dice(star, destination if destination else olap.busiest_destination(star), month)
 
 
-def approx_route_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct signed-in searchers per route and month (HyperLogLog++)."""
-    return olap_reach(read_table(spark, base_dir, "search_history"), rsd)
+def approx_route_reach(spark: SparkSession, base_dir: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct signed-in searchers per route and month (HyperLogLog)."""
+    return olap_reach(read_table(spark, base_dir, "search_history"), precision)
 
 
 def _panel(name: str, df: DataFrame, order: list) -> DataFrame:

@@ -135,10 +135,11 @@ def test_dashboard_panels_equal_their_queries(spark, sf001):
 def test_report_export_round_trip(spark, sf001, tmp_path):
     from routewise.jobs import exports
     out = exports.report_export(spark, sf001, "route-popularity", path=str(tmp_path / "r"))
-    want = analytics.route_popularity(spark, sf001).collect()
+    # The export holds every route, not just those of the on-screen report.
+    want = analytics.route_popularity(spark, sf001, limit=1_000_000).collect()
     got = out.collect()
     assert out.columns[0] == "Route Id" and len(got) == len(want)
-    assert sorted((r["Route Id"], int(r["Total Searches"])) for r in got) == \
-        sorted((w.route_id, w.total_searches) for w in want)
+    assert sorted((r["Route Id"], int(r["Total Searches"]), int(r["Popularity Rank"])) for r in got) == \
+        sorted((w.route_id, w.total_searches, w.popularity_rank) for w in want)
     with pytest.raises(ValueError):
         exports.report_export(spark, sf001, "no-such-report")
