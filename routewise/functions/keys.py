@@ -1,11 +1,12 @@
 """Distributed numbering of new rows (surrogate keys, new ids).
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead, rows are spread over a fixed number of hash buckets of their own
-(unique) ordering key, numbered within each bucket, and shifted by the sizes
+Instead, rows are spread over as many hash buckets of their own (unique)
+ordering key as a shuffle has partitions, numbered within each bucket, and shifted by the sizes
 of the buckets before them.  Only the per-bucket counts (at most ``buckets``
 rows) are combined in one place.  The numbering is dense, starts above a
-given value and depends only on the data, so a rerun gives the same keys.
+given value and depends only on the data and that number, so a rerun gives the
+same keys.
 """
 
 from __future__ import annotations
@@ -13,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def number_rows(df: DataFrame, order_cols: list[str], out: str, start: Column | int = 0,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``out`` = start + 1 .. start + n, unique per row.
 
     ``order_cols`` must identify rows uniquely; the order of numbers across
     buckets is open, within a bucket it follows ``order_cols``.
     """
     b = "_nr_bucket"
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with_b = df.withColumn(b, F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     local = with_b.withColumn("_nr_local", F.row_number().over(Window.partitionBy(b).orderBy(*order_cols)))
     counts = with_b.groupBy(b).agg(F.count(F.lit(1)).alias("_nr_n"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from routewise.functions.keys import max_or_zero, number_rows
 from routewise.operators import matching as M
-from routewise.session import scratch_path
+from routewise.plans import snapshots
+from routewise.session import materialize, scratch_path
 from routewise.sources.tables import read_table
 
 
@@ -30,45 +31,44 @@ def match_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 LOG_COLUMNS = ["id", "user_id", "route_id", "origin", "destination", "searched_at"]
 
 
-def appended_log_rows(history: DataFrame, requests: DataFrame, routes: DataFrame, users: DataFrame) -> DataFrame:
-    """New search-log rows for the matched requests, with ids above the existing ones."""
-    matched = M.attach_routes(M.match_requests(requests, routes), routes)
-    new = M.log_rows(matched, users)
-    return number_rows(new, ["request_id"], "id", start=max_or_zero(history, "id")).select(*LOG_COLUMNS)
+def log_searches(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Add matched requests to the search log and commit it as the next snapshot under ``root``.
 
-
-def log_searches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append matched requests to the search log; returns the next log (one row per id).
-
-    Only the new rows are written (appended under ``out_dir``); the stored log
-    is not rewritten.
+    The snapshot also keeps which request each new row came from, so requests
+    that an earlier run has logged are skipped and a repeated run adds nothing.
+    Returns the log, one row per id.
     """
-    history = read_table(spark, base_dir, "search_history")
-    new = appended_log_rows(history, read_table(spark, base_dir, "search_requests"),
-                            read_table(spark, base_dir, "routes"), read_table(spark, base_dir, "users"))
-    out = out_dir or scratch_path(spark, "search_log")
-    new.write.mode("append").parquet(out)
-    return history.select(*LOG_COLUMNS).distinct().unionByName(spark.read.parquet(out).select(*LOG_COLUMNS))
-
-
-def smart_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    history, requests, routes, users = (read_table(spark, base_dir, t) for t in
+                                        ("search_history", "search_requests", "routes", "users"))
+    root = root or scratch_path(spark, "search-log")
+    log = history.select(*LOG_COLUMNS)
+    earlier = None
+    if snapshots.latest_version(spark, root) is not None:
+        earlier = snapshots.read(spark, root, "logged_requests")
+        requests = requests.join(earlier.select("request_id"), "request_id", "left_anti")
+        log = log.unionByName(earlier.select(*LOG_COLUMNS))
+    new = materialize(M.log_rows(M.attach_routes(M.match_requests(requests, routes), routes), users))
+    new = materialize(number_rows(new, ["request_id"], "id", start=max_or_zero(log, "id")).select("request_id", *LOG_COLUMNS))
+    version = snapshots.publish(spark, root, {
+        "search_history": log.distinct().unionByName(new.select(*LOG_COLUMNS)),
+        "logged_requests": new if earlier is None else earlier.unionByName(new)})
+    return snapshots.read(spark, root, "search_history", version)
+
+
+def smart_search(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Bulk smart search: answers per request; logs matches and advances live counters.
 
-    The next search log and catalogue are written under ``out_dir``; the
-    answers are returned.
+    The new rows of the search log and the next catalogue are committed as a
+    snapshot under ``root``; the answers are returned.
     """
     requests = read_table(spark, base_dir, "search_requests")
     routes = read_table(spark, base_dir, "routes")
     users = read_table(spark, base_dir, "users")
     history = read_table(spark, base_dir, "search_history")
-    out = out_dir or scratch_path(spark, "smart_search")
-    matched = M.attach_routes(M.match_requests(requests, routes), routes)
-    matched.write.mode("overwrite").parquet(f"{out}/matches")
-    m = spark.read.parquet(f"{out}/matches")
-    logged = M.log_rows(m, users)
-    new_log = number_rows(logged, ["request_id"], "id", start=max_or_zero(history, "id")).select(*LOG_COLUMNS)
-    new_log.write.mode("overwrite").parquet(f"{out}/search_log_appended")
-    M.bump_counters(routes, M.loggable(m, users)).write.mode("overwrite").parquet(f"{out}/routes")
+    m = materialize(M.attach_routes(M.match_requests(requests, routes), routes))
+    new_log = number_rows(M.log_rows(m, users), ["request_id"], "id", start=max_or_zero(history, "id")).select(*LOG_COLUMNS)
+    snapshots.publish(spark, root or scratch_path(spark, "smart-search"),
+                      {"new_searches": new_log, "routes": M.bump_counters(routes, M.loggable(m, users))})
     rid = F.when(F.col("reversed"), F.concat("canonical_route_id", F.lit("_rev"))).otherwise(F.col("canonical_route_id"))
     return m.select("request_id", "user_id", rid.alias("route_id"), F.col("origin").alias("from_location"),
                     F.col("destination").alias("to_location"), "score")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routewise.operators import warehouse as W
 from routewise.plans import refresh
-from routewise.plans.warehouse_cache import root_for_inputs
-from routewise.session import scratch_path
+from routewise.plans.warehouse_cache import input_state, warehouse_root
+from routewise.session import materialize, scratch_path
 from routewise.sources.tables import read_table
 
 
@@ -35,14 +35,15 @@ def usage_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route dimension built from activity."""
-    h, s, u = _logs(spark, base_dir)
-    return W.build_star(spark, h, s, u).dim_route
+    h, s, _ = _logs(spark, base_dir)
+    acts = W.activity(h, s)
+    return W.dim_route(W.route_groups(materialize(W.bucket_counts(acts))).groups, acts)
 
 
 def dim_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """User dimension built from activity."""
     h, s, u = _logs(spark, base_dir)
-    return W.build_star(spark, h, s, u).dim_user
+    return W.dim_user(materialize(W.activity(h, s).select("user_id").distinct()), u)
 
 
 def fact_route_usage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,16 +58,22 @@ def fact_route_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Full refresh published as a snapshot; returns its facts with natural keys.
 
-    By default it refreshes the warehouse that the analytics jobs read for
-    these input files.
+    By default it refreshes the lasting warehouse of these tables, which the
+    analytics jobs read.
     """
-    root = root or root_for_inputs(spark, base_dir)
-    result = refresh.refresh_warehouse(spark, *_logs(spark, base_dir), root=root)
+    root = root or warehouse_root(spark, base_dir)
+    result = refresh.refresh_warehouse(spark, *_logs(spark, base_dir), root=root, source=input_state(spark, base_dir))
     if not result.success:
         raise RuntimeError(f"warehouse refresh failed: {result.error}")
     return refresh.published_facts(spark, root, result.version)
 
 
+def warehouse_status(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Whether a warehouse, by default the lasting one of these tables, reflects all their activity."""
+    history, saves, _ = _logs(spark, base_dir)
+    return refresh.freshness(spark, root or warehouse_root(spark, base_dir), history, saves)
+
+
 def etl_audit(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run record of a first refresh over the tables; the latest record is the status."""
     root = root or scratch_path(spark, "warehouse")

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from routewise.functions.dates import utc_date
 from routewise.functions.text import normalize_location
+from routewise.operators.warehouse import join_users
 from routewise.session import materialize
 
 MIN_SCORE = 25.0
@@ -257,9 +258,8 @@ def smart_search(requests: DataFrame, routes: DataFrame, min_score: float = MIN_
 
 def loggable(matched: DataFrame, users: DataFrame) -> DataFrame:
     """Matches whose user is anonymous or known; unknown users' matches are not logged."""
-    known = matched.where(F.col("user_id").isNotNull()).join(
-        users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    return matched.where(F.col("user_id").isNull()).unionByName(known)
+    known = users.select(F.col("id").alias("_uid"), F.lit(True).alias("_known")).distinct()
+    return join_users(matched, known, "_uid").where("user_id IS NULL OR _known").drop("_known")
 
 
 def log_rows(matched: DataFrame, users: DataFrame) -> DataFrame:

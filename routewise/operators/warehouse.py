@@ -43,12 +43,19 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
                        F.quarter("full_date").alias("quarter"), F.year("full_date").alias("year"))
 
 
-def with_roles(df: DataFrame, users: DataFrame, user_col: str = "user_id") -> DataFrame:
-    """Left-join the stored role of ``user_col``; anonymous rows bypass the join."""
-    roles = users.select(F.col("id").alias("_uid"), F.col("role"))
-    anon = df.where(F.col(user_col).isNull()).withColumn("role", F.lit(None).cast("string"))
-    known = df.where(F.col(user_col).isNotNull()).join(roles, F.col(user_col) == F.col("_uid"), "left").drop("_uid")
-    return anon.unionByName(known)
+def join_users(df: DataFrame, users: DataFrame, key: str, user_col: str = "user_id") -> DataFrame:
+    """Left-join ``users`` by their column ``key``, which is dropped; anonymous rows match nobody.
+
+    Anonymous rows look for a hash of their own columns, so the shuffle spreads
+    them over all tasks instead of sending them to the one of the NULL key.
+    """
+    wanted = F.coalesce(F.col(user_col), F.xxhash64(*df.columns))
+    return df.join(users, (wanted == F.col(key)) & F.col(user_col).isNotNull(), "left").drop(key)
+
+
+def with_roles(df: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the stored role of each row's user."""
+    return join_users(df, users.select(F.col("id").alias("_uid"), "role"), "_uid")
 
 
 def distinct_searches(history: DataFrame) -> DataFrame:
@@ -192,9 +199,8 @@ def fact_route_usage(buckets: DataFrame, rkeys: DataFrame, dim_user_df: DataFram
     f = (buckets.join(rkeys, "rid")
          .groupBy("date_key", "route_key", "user_id")
          .agg(F.sum("search_count").alias("search_count"), F.sum("save_count").alias("save_count")))
-    anon = f.where(F.col("user_id").isNull()).withColumn("user_key", F.lit(None).cast("bigint"))
-    known = f.where(F.col("user_id").isNotNull()).join(dim_user_df.select("user_id", "user_key"), "user_id")
-    return anon.unionByName(known).select(
+    keys = dim_user_df.select(F.col("user_id").alias("_uid"), "user_key")
+    return join_users(f, keys, "_uid").select(
         "date_key", "route_key", "user_key", "user_id",
         F.col("search_count").cast("bigint").alias("search_count"),
         F.col("save_count").cast("bigint").alias("save_count"),
@@ -237,9 +243,7 @@ def build_star(spark: SparkSession, history: DataFrame, saves: DataFrame, users:
 def facts_with_natural_keys(star: Star) -> DataFrame:
     """Facts with route_id, labels, user_id and role (the refresh's answer)."""
     r = star.dim_route.select("route_key", "route_id", "origin", "destination")
-    u = star.dim_user.select("user_key", "role")
+    u = star.dim_user.select(F.col("user_key").alias("_key"), "role")
     f = star.facts.join(r, "route_key")
-    anon = f.where(F.col("user_key").isNull()).withColumn("role", F.lit(None).cast("string"))
-    known = f.where(F.col("user_key").isNotNull()).join(u, "user_key")
-    return anon.unionByName(known).select("date_key", "route_id", "origin", "destination", "user_id",
+    return join_users(f, u, "_key", "user_key").select("date_key", "route_id", "origin", "destination", "user_id",
                                           "role", "search_count", "save_count")

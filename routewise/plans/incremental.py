@@ -6,8 +6,8 @@ snapshot point at the partition folders of the previous one through the
 partition manifests.  Dimensions are extended (existing keys and labels
 never change) and everything is published under one commit marker.
 
-The increment must not repeat rows already loaded: buckets hold counts,
-not the ids behind them.  Copies inside the increment count once.
+The ids of loaded rows are kept by month, so rows that an earlier load or a
+retried merge already brought are left out: merging them again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from routewise.plans import refresh, snapshots
 
 def merge_increment(spark: SparkSession, root: str, history: DataFrame, saves: DataFrame,
                     users: DataFrame) -> int:
-    """Merge the given rows into the newest snapshot under ``root``; returns the new version."""
+    """Merge the given rows into the newest snapshot under ``root``; returns the new version.
+
+    The warehouse must have been refreshed with ``keep_ids``.
+    """
     prev = snapshots.latest_version(spark, root)
     if prev is None:
         raise FileNotFoundError(f"no snapshot to merge into under {root}")
@@ -30,9 +33,12 @@ def merge_increment(spark: SparkSession, root: str, history: DataFrame, saves: D
     folder = snapshots.version_path(root, version)
 
     acts = W.activity(history, saves)
-    new_b = W.bucket_counts(acts)
-    new_b.write.parquet(f"{folder}/_increment")
-    new_b = spark.read.parquet(f"{folder}/_increment")
+    touched = acts.select(refresh.month_of().alias("year_month")).distinct()
+    known = refresh.read_partitioned(spark, old, "loaded", touched)
+    acts.join(known, ["date_key", "src", "id"], "left_anti").write.parquet(f"{folder}/_increment")
+    acts = spark.read.parquet(f"{folder}/_increment")
+    W.bucket_counts(acts).write.parquet(f"{folder}/_increment_buckets")
+    new_b = spark.read.parquet(f"{folder}/_increment_buckets")
     months = new_b.select(refresh.month_of().alias("year_month")).distinct()
 
     old_b = refresh.read_partitioned(spark, old, "buckets", months)
@@ -56,6 +62,8 @@ def merge_increment(spark: SparkSession, root: str, history: DataFrame, saves: D
     facts = W.fact_route_usage(b, keys, duser)
     refresh.write_partitioned(spark, facts, folder, "fact_route_usage",
                               refresh.read_manifest(spark, old, "fact_route_usage"))
+    loaded = refresh.read_partitioned(spark, old, "loaded", months).unionByName(acts.select("date_key", "src", "id"))
+    refresh.write_partitioned(spark, loaded, folder, "loaded", refresh.read_manifest(spark, old, "loaded"))
     spark.read.parquet(f"{old}/dim_date").write.parquet(f"{folder}/dim_date")
     snapshots.commit(spark, folder)
     return version

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routewise import schemas
+from routewise.functions.dates import date_from_key
 from routewise.operators import warehouse as W
 from routewise.plans import snapshots
 
@@ -32,6 +33,7 @@ BUCKET_SCHEMA = schemas.ddl("date_key int, rid string, user_id bigint, search_co
                             "first_search_id bigint, first_save_id bigint")
 FACT_SCHEMA = schemas.ddl("date_key int, route_key bigint, user_key bigint, user_id bigint, search_count bigint, "
                           "save_count bigint, average_rating rating")
+LOADED_SCHEMA = schemas.ddl("date_key int, src int, id bigint")
 RUN_SCHEMA = schemas.ddl("version bigint, run_at timestamp, success boolean, searches_read bigint, "
                          "saves_read bigint, buckets bigint, facts_deleted bigint, facts_inserted bigint, "
                          "error string")
@@ -50,6 +52,8 @@ class RefreshResult:
 
 
 MANIFEST = "{}_partitions"
+ORDER = {"buckets": ["date_key", "rid", "user_id"], "fact_route_usage": ["date_key", "route_key", "user_id"],
+         "loaded": ["date_key", "id"]}
 
 
 def month_of(date_key_col: str = "date_key"):
@@ -57,7 +61,7 @@ def month_of(date_key_col: str = "date_key"):
 
 
 def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
-                      manifest: DataFrame | None = None, clustered: bool = False,
+                      manifest: DataFrame | None = None,
                       rows: Observation | None = None, metrics: list | None = None) -> None:
     """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
 
@@ -68,14 +72,12 @@ def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: st
     row count and ``metrics`` (extra aggregate columns) with it, after the
     repartition, whose sampling pass must not count.
 
-    The rows are range-partitioned by date first (the ranges are sampled from
-    this already aggregated table, not from the raw log), so each task writes
-    one or two month folders.
+    The rows are range-partitioned by date and then by what identifies them
+    within a date, so most tasks write one or two month folders and a date
+    that holds most of the rows is still written by many tasks.
     """
     out = f"{folder}/{table}"
-    if not clustered:
-        # Contiguous date ranges per task: each task writes one or two months.
-        df = df.repartitionByRange("date_key")
+    df = df.repartitionByRange(*ORDER[table])
     if rows is not None:
         df = df.observe(rows, F.count(F.lit(1)).alias("n"), *(metrics or []))
     df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
@@ -119,7 +121,7 @@ def read_partitioned(spark: SparkSession, folder: str, table: str, months: DataF
     if hi is not None:
         man = man.where(F.col("year_month") <= hi)
     paths = [r["path"] for r in man.collect()]
-    schema = {"buckets": BUCKET_SCHEMA, "fact_route_usage": FACT_SCHEMA}[table]
+    schema = {"buckets": BUCKET_SCHEMA, "fact_route_usage": FACT_SCHEMA, "loaded": LOADED_SCHEMA}[table]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -133,8 +135,13 @@ def _previous_fact_count(spark: SparkSession, root: str) -> int:
 
 
 def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame, users: DataFrame, root: str,
-                      calendar: tuple[str, str] = (W.CALENDAR_START, W.CALENDAR_END)) -> RefreshResult:
-    """Rebuild all facts, extend the dimensions, publish atomically and audit the run."""
+                      calendar: tuple[str, str] = (W.CALENDAR_START, W.CALENDAR_END),
+                      source: str | None = None, keep_ids: bool = False) -> RefreshResult:
+    """Rebuild all facts, extend the dimensions, publish atomically and audit the run.
+
+    ``source`` names the state of the input.  A warehouse that is to take
+    increments needs ``keep_ids``: the ids of the loaded rows, by month.
+    """
     run_at = _dt.datetime.now(_dt.timezone.utc)
     counts = dict(searches_read=0, saves_read=0, buckets=0, facts_deleted=0, facts_inserted=0)
     version, error = None, None
@@ -167,7 +174,9 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         write_partitioned(spark, facts, folder, "fact_route_usage", rows=fobs)
         counts["facts_inserted"] = int(fobs.get["n"] or 0)
         W.dim_date(spark, *calendar).write.parquet(f"{folder}/dim_date")
-        snapshots.commit(spark, folder)
+        if keep_ids:
+            write_partitioned(spark, acts.select("date_key", "src", "id"), folder, "loaded")
+        snapshots.commit(spark, folder, source)
     except Exception as exc:  # the run record says what failed; readers keep the old snapshot
         error = f"{type(exc).__name__}: {exc}"
     result = RefreshResult(version if error is None else None, error is None, error=error, **counts)
@@ -204,6 +213,37 @@ def star(spark: SparkSession, root: str, version: int | None = None) -> W.Star:
     return W.Star(rd("dim_date"), rd("dim_route"), rd("dim_user"), facts, between)
 
 
+def freshness(spark: SparkSession, root: str, history: DataFrame, saves: DataFrame) -> DataFrame:
+    """What the warehouse under ``root`` does not reflect of the given logs; one row per source.
+
+    A date is stale when its searches (copies counted once) or saves differ in
+    number from the published facts.  Nothing is written to the warehouse.
+    """
+    per_row = W.activity(history, saves).groupBy("src", "date_key", "id").agg(F.count(F.lit(1)).alias("rows"))
+    days = per_row.select("src", "date_key", F.when(F.col("src") == W.SEARCH, 1).otherwise(F.col("rows")).alias("given"),
+                          F.lit(0).cast("bigint").alias("loaded"))
+    version = snapshots.latest_version(spark, root)
+    if version is not None:
+        counts = F.array(*(F.struct(F.lit(src).alias("src"), F.col(c).alias("loaded"))
+                           for src, c in ((W.SEARCH, "search_count"), (W.SAVE, "save_count"))))
+        facts = read_partitioned(spark, snapshots.version_path(root, version), "fact_route_usage")
+        days = days.unionByName(facts.select("date_key", F.inline(counts)).withColumn("given", F.lit(0)))
+    days = days.groupBy("src", "date_key").agg(F.sum("given").alias("given"), F.sum("loaded").alias("loaded"))
+    stale = F.when(F.col("given") != F.col("loaded"), F.col("date_key"))
+    totals = days.groupBy("src").agg(F.sum("given").alias("given"), F.sum("loaded").alias("loaded"),
+                                     F.count(stale).alias("stale_dates"), F.min(stale).alias("first_stale"))
+    audit = (runs(spark, root) if snapshots.exists(spark, f"{root.rstrip('/')}/{RUNS}") else spark.createDataFrame([], RUN_SCHEMA))
+    audit = audit.agg(F.max_by("success", "run_at").alias("last_run_ok"),
+                      F.max(F.when(F.col("success"), F.col("run_at"))).alias("refreshed_at"))
+    audit = audit.withColumn("src", F.explode(F.array(F.lit(W.SEARCH), F.lit(W.SAVE))))
+    sources = spark.createDataFrame([(W.SEARCH, "searches"), (W.SAVE, "saves")], "src int, source string")
+    zero = F.lit(0).cast("bigint")
+    return sources.join(totals, "src", "left").join(audit, "src", "left").select(
+        "source", F.coalesce("given", zero).alias("source_rows"), F.coalesce("loaded", zero).alias("loaded_rows"),
+        F.coalesce("stale_dates", zero).alias("stale_dates"), date_from_key("first_stale").alias("first_stale_date"),
+        (F.coalesce("stale_dates", zero) == 0).alias("fresh"), "last_run_ok", "refreshed_at")
+
+
 def published_facts(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Facts of a published snapshot with natural keys."""
     return W.facts_with_natural_keys(star(spark, root, version))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT = "_COMMITTED"
+SOURCE = "_SOURCE-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,9 +51,17 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return v[-1] if v else None
 
 
-def commit(spark: SparkSession, folder: str) -> None:
+def commit(spark: SparkSession, folder: str, source: str | None = None) -> None:
+    """Make a version visible; ``source`` names the state of the input that it was made from."""
     fs, p, jvm = _fs(spark, folder)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, COMMIT), True).close()
+    for name in ([SOURCE + source] if source else []) + [COMMIT]:
+        fs.create(jvm.org.apache.hadoop.fs.Path(p, name), True).close()
+
+
+def made_from(spark: SparkSession, root: str, source: str) -> bool:
+    """Whether the newest committed version was made from this state of the input."""
+    v = latest_version(spark, root)
+    return v is not None and exists(spark, f"{version_path(root, v)}/{SOURCE}{source}")
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],

@@ -32,6 +32,7 @@ SAVED_ROUTES = ddl("id bigint, user_id bigint, route_id string, from_location st
 COMMENTS = ddl("id bigint, user_id bigint, route_id string, comment string, rating int, created_at timestamp")
 SEARCH_HISTORY = ddl("id bigint, user_id bigint, route_id string, origin string, destination string, "
                      "searched_at timestamp")
+SEARCH_ARRIVALS = ddl("search_id bigint, arrived_at timestamp")
 SEARCH_REQUESTS = ddl("request_id bigint, user_id bigint, from_text string, to_text string, ts timestamp")
 
 FORM_STEP = ddl("title string, transport string, instruction string, signboard string, alightAt string, "
@@ -70,6 +71,7 @@ TABLES = {
     "saved_routes": SAVED_ROUTES,
     "comments": COMMENTS,
     "search_history": SEARCH_HISTORY,
+    "search_arrivals": SEARCH_ARRIVALS,
     "search_requests": SEARCH_REQUESTS,
     "route_edits": ROUTE_EDITS,
     "account_events": ACCOUNT_EVENTS,

@@ -64,6 +64,15 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, without the part that Spark adds for each session.
+
+    What is kept here is found again by later sessions.
+    """
+    own = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/routewise/{name}-{uuid.uuid4().hex[:12]}"

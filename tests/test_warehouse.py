@@ -5,11 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from routewise.jobs.search import log_searches
+from routewise.jobs.warehouse import warehouse_status
 from routewise.operators import olap
 from routewise.operators import warehouse as W
 from routewise.operators.activity import site_stats, user_activity
 from routewise.operators.catalog import locations, route_leaderboard
 from routewise.plans import incremental, refresh, snapshots
+from routewise.plans.warehouse_cache import star_for_inputs
 from routewise.schemas import COMMENTS, ROUTES, SAVED_ROUTES, SEARCH_HISTORY, USERS
 from routewise.sources.tables import read_table
 
@@ -145,13 +148,15 @@ def test_incremental_merge_equals_full_refresh(spark, tiny, tmp_path):
     h, s, u = (read_table(spark, tiny, t) for t in ("search_history", "saved_routes", "users"))
     cut = F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
     root = str(tmp_path / "inc")
-    refresh.refresh_warehouse(spark, h.where(F.col("searched_at") < cut), s.where(F.col("saved_at") < cut), u, root)
-    incremental.merge_increment(spark, root, h.where(F.col("searched_at") >= cut), s.where(F.col("saved_at") >= cut), u)
+    refresh.refresh_warehouse(spark, h.where(F.col("searched_at") < cut), s.where(F.col("saved_at") < cut), u, root, keep_ids=True)
+    incremental.merge_increment(spark, root, h.where(F.col("id") % 3 == 0), s.where(F.col("saved_at") >= cut), u)
+    # The second increment repeats rows of the first load and of the first increment.
+    incremental.merge_increment(spark, root, h.where((F.col("searched_at") >= cut) | (F.col("id") % 2 == 0)), s, u)
     cols = ["date_key", "route_id", "user_id", "search_count", "save_count"]
     inc = refresh.published_facts(spark, root).select(*cols)
     full = W.facts_with_natural_keys(W.build_star(spark, h, s, u)).select(*cols)
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
-    assert snapshots.list_versions(spark, root) == [1, 2]
+    assert snapshots.list_versions(spark, root) == [1, 2, 3]
 
 
 def test_rollup_levels_add_up(spark, tiny):
@@ -176,3 +181,64 @@ def test_bucket_plan_combines_before_each_shuffle(spark, tiny):
     # The first shuffle carries the row id, so one hot bucket spreads over all tasks.
     assert any("id#" in e and "src#" in e for e in exchanges)
     assert plan.count("HashAggregate") == 4 and "SortAggregate" not in plan
+
+
+def tables_with(spark, source, folder, more_searches=None):
+    """A copy of the tables that the warehouse reads, with further searches."""
+    for name in ("search_history", "saved_routes", "users"):
+        rows = read_table(spark, source, name)
+        if more_searches is not None and name == "search_history":
+            rows = rows.unionByName(more_searches)
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_lasting_warehouse_keeps_keys_and_follows_its_tables(spark, tiny, tmp_path):
+    tables = tables_with(spark, tiny, tmp_path)
+    before = star_for_inputs(spark, tables)
+    searches = before.facts.agg(F.sum("search_count")).first()[0]
+    keys = {r.route_id: r.route_key for r in before.dim_route.collect()}
+    assert star_for_inputs(spark, tables).dim_route.inputFiles() == before.dim_route.inputFiles()
+
+    new = spark.createDataFrame([(10**9, None, "0-new", "A", "B", dt.datetime(2026, 5, 1))], SEARCH_HISTORY)
+    tables_with(spark, tiny, tmp_path, new)
+    stale = {r.source: r for r in warehouse_status(spark, tables).collect()}
+    assert (stale["searches"].stale_dates, stale["searches"].fresh, stale["saves"].fresh) == (1, False, True)
+    assert stale["searches"].first_stale_date == dt.date(2026, 5, 1) and stale["searches"].source_rows == searches + 1
+    after = star_for_inputs(spark, tables)
+    assert after.facts.agg(F.sum("search_count")).first()[0] == searches + 1
+    now = {r.route_id: r.route_key for r in after.dim_route.collect()}
+    assert set(now) - set(keys) == {"0-new"} and all(now[k] == v for k, v in keys.items())
+    assert all(r.fresh and r.last_run_ok for r in warehouse_status(spark, tables).collect())
+
+
+def test_status_without_any_refresh(spark, tiny, tmp_path):
+    rows = warehouse_status(spark, tiny, str(tmp_path / "none")).collect()
+    assert {(r.source, r.loaded_rows, r.last_run_ok, r.refreshed_at) for r in rows} == \
+        {("searches", 0, None, None), ("saves", 0, None, None)}
+
+
+def test_one_busy_date_is_written_by_several_tasks(spark, tmp_path):
+    buckets = spark.range(20_000).select(F.lit(20260501).alias("date_key"), F.col("id").cast("string").alias("rid"), F.col("id").alias("user_id"))
+    # Spark would merge partitions as small as these again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.write_partitioned(spark, buckets, str(tmp_path), "buckets")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(str(tmp_path / "buckets")).inputFiles()) > 1
+
+
+def test_search_log_is_read_once_for_its_roles(spark, tiny):
+    h, u = read_table(spark, tiny, "search_history"), read_table(spark, tiny, "users")
+    plan = W.extract_searches(h, u)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
+def test_logging_requests_twice_adds_them_once(spark, tiny, tmp_path):
+    once = log_searches(spark, tiny, str(tmp_path / "log"))
+    twice = log_searches(spark, tiny, str(tmp_path / "log"))
+    stored = read_table(spark, tiny, "search_history").select("id").distinct().count()
+    assert once.count() > stored and once.select("id").distinct().count() == once.count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert snapshots.list_versions(spark, str(tmp_path / "log")) == [1, 2]
