@@ -1,8 +1,8 @@
 """Change-queue jobs: each applies one queue to a table and publishes the next snapshot.
 
-The input table is published first when the snapshot root is new, so the
-earlier snapshot stays readable next to the one the changes produce; the
-rejected changes are written beside it with their reason.
+When the snapshot root is new, its first version points to the input table, so
+the earlier state stays readable next to the one the changes produce without
+being copied; the rejected changes are written beside it with their reason.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from routewise.functions import itinerary as it
 from routewise.operators import changes as X
 from routewise.plans import snapshots
 from routewise.session import scratch_path
-from routewise.sources.tables import read_table
+from routewise.sources.tables import read_table, table_path
 
 
-def publish_change(spark: SparkSession, root: str, table_name: str, before: DataFrame,
-                   applied: X.Applied) -> DataFrame:
-    """Publish the next snapshot of ``table_name`` (and its rejects); return it as read back."""
-    if snapshots.latest_version(spark, root) is None:
-        snapshots.publish(spark, root, {table_name: before})
+def publish_change(spark: SparkSession, root: str, table_name: str, before: str, applied: X.Applied) -> DataFrame:
+    """Publish the next snapshot of ``table_name``, stored at ``before``, and its rejects; return it as read back."""
+    snapshots.start_from(spark, root, {table_name: before})
     v = snapshots.publish(spark, root, {table_name: applied.table, "rejected": applied.rejected})
     return snapshots.read(spark, root, table_name, v)
 
@@ -29,7 +27,7 @@ def _run(spark, base_dir, table, queue, op, root, extra=()):
     before = read_table(spark, base_dir, table)
     args = [read_table(spark, base_dir, t) for t in extra]
     applied = op(before, read_table(spark, base_dir, queue), *args)
-    return publish_change(spark, root or scratch_path(spark, f"{table}-changes"), table, before, applied)
+    return publish_change(spark, root or scratch_path(spark, f"{table}-changes"), table, table_path(base_dir, table), applied)
 
 
 ROUTE_OUT = ["id", "route_id", "from_location", "to_location", "search_count", "created_at"]
@@ -80,9 +78,8 @@ def delete_users(spark: SparkSession, base_dir: str, root: str | None = None) ->
          ("users", "account_events", "saved_routes", "comments", "search_history")}
     d = X.delete_users(t["users"], t["account_events"], t["saved_routes"], t["comments"], t["search_history"])
     root = root or scratch_path(spark, "users-changes")
-    if snapshots.latest_version(spark, root) is None:
-        snapshots.publish(spark, root, {"users": t["users"], "saved_routes": t["saved_routes"],
-                                        "comments": t["comments"], "search_history": t["search_history"]})
+    snapshots.start_from(spark, root, {n: table_path(base_dir, n) for n in
+                                       ("users", "saved_routes", "comments", "search_history")})
     v = snapshots.publish(spark, root, {"users": d.users, "saved_routes": d.saved_routes, "comments": d.comments,
                                         "search_history": d.search_history, "rejected": d.rejected})
     return snapshots.read(spark, root, "users", v).select("id", "name", "email", "role", "status")

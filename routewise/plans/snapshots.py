@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMIT = "_COMMITTED"
 SOURCE = "_SOURCE-"
+LOCATION = "_location"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,6 +84,15 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
+def start_from(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Commit tables stored elsewhere as the first version of a new ``root``, without copying them.
+
+    They must stay in place for as long as that version is to be read.
+    """
+    if latest_version(spark, root) is None:
+        publish(spark, root, {name + LOCATION: spark.createDataFrame([(path,)], "path string") for name, path in paths.items()})
+
+
 def read(spark: SparkSession, root: str, table: str, version: int | None = None,
          schema=None) -> DataFrame:
     """One table of the newest committed snapshot (or of ``version``)."""
@@ -92,4 +102,7 @@ def read(spark: SparkSession, root: str, table: str, version: int | None = None,
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
-    return r.parquet(f"{version_path(root, v)}/{table}")
+    path = f"{version_path(root, v)}/{table}"
+    if exists(spark, path + LOCATION):
+        path = spark.read.parquet(path + LOCATION).first()["path"]
+    return r.parquet(path)

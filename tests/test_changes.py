@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from routewise.jobs import changes as change_jobs
 from routewise.operators import changes as X
+from routewise.plans import snapshots
 from routewise.schemas import ACCOUNT_EVENTS, COMMENT_ACTIONS, COMMENTS, HISTORY_DELETES, ROUTE_EDITS, ROUTES, \
     SAVE_ACTIONS, SAVED_ROUTES, SEARCH_HISTORY, USERS
+from routewise.sources.tables import read_table
 
 
 def t(n):
@@ -177,3 +180,12 @@ def test_insert_update_delete_routes(spark):
     dele = X.delete_routes(route_rows(spark), e)
     assert [r.id for r in dele.table.collect()] == [2]
     assert [r.seq for r in dele.rejected.collect()] == [8]
+
+
+def test_first_snapshot_points_to_the_input(spark, tiny, tmp_path):
+    root = str(tmp_path / "log")
+    after = change_jobs.delete_history(spark, tiny, root)
+    before = snapshots.read(spark, root, "search_history", 1)
+    assert all(f.startswith(f"file://{tiny}/") for f in before.inputFiles())
+    assert before.count() == read_table(spark, tiny, "search_history").count() > after.count()
+    assert snapshots.list_versions(spark, root) == [1, 2]
