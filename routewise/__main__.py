@@ -11,7 +11,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["analytics", "catalog", "search", "accounts", "changes", "warehouse", "exports", "streams"]
+MODULES = ["analytics", "catalog", "search", "accounts", "changes", "warehouse", "exports", "streams", "engagement"]
 
 
 def available_jobs() -> dict:

@@ -84,6 +84,12 @@ def route_usage_report(spark: SparkSession, base_dir: str, from_date=None, to_da
                                    destination, limit)
 
 
+def printed_report(spark: SparkSession, base_dir: str, from_date=None, to_date=None, route_id=None,
+                   destination=None, max_rows=None) -> DataFrame:
+    """The route usage report with row numbers and the total that a shortened print leaves out."""
+    return olap.printed_report(star_from_tables(spark, base_dir), from_date, to_date, route_id, destination, max_rows)
+
+
 def route_popularity(spark: SparkSession, base_dir: str, destination=None, limit=100) -> DataFrame:
     """Per-route totals with a competition rank by searches."""
     return olap.route_popularity(star_from_tables(spark, base_dir), destination, limit)

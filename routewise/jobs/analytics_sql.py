@@ -135,6 +135,15 @@ FROM star GROUP BY g, route_id, origin, destination, full_date
 ORDER BY full_date DESC, searches DESC, route_id LIMIT 1000
 """
 
+PRINTED_REPORT_SQL = STAR_FACTS_SQL + """
+, per AS (
+  SELECT route_id, origin, destination, full_date, CAST(sum(search_count) AS BIGINT) AS searches,
+         CAST(sum(save_count) AS BIGINT) AS saves
+  FROM star GROUP BY g, route_id, origin, destination, full_date)
+SELECT row_number() OVER (ORDER BY full_date DESC, searches DESC, route_id) AS row_number, count(*) OVER () AS total_rows, *
+FROM per ORDER BY row_number
+"""
+
 ROUTE_POPULARITY_SQL = STAR_FACTS_SQL + """
 , per AS (
   SELECT route_id, origin, destination, CAST(sum(search_count) AS BIGINT) AS total_searches,

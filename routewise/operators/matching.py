@@ -160,9 +160,11 @@ def _best(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex) -> DataFrame:
+def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex, scores: DataFrame | None = None) -> DataFrame:
     """(a, b, id, reversed, score): the best directed route per distinct normalised pair.
 
+    ``scores`` are the ``text_scores`` of at least these pairs' texts, if already computed.
+
     Two-sided candidates are pruned with a lower bound that is a real score:
     first the edges leaving each from-text's best places (and entering each
     to-text's best places) are scored; a start place is then kept only if
@@ -173,7 +175,7 @@ def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex) -> DataFr
     edges = index.edges
     texts = pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q")))
     # Scores feed both ends and the one-sided candidates: compute them once.
-    s = materialize(text_scores(texts, index))
+    s = materialize(text_scores(texts, index)) if scores is None else scores
     best_s = s.groupBy("q").agg(F.max("score").alias("_max"))
     sa = s.select(F.col("q").alias("a"), F.col("t").alias("start"), F.col("score").alias("sa"))
     sb = s.select(F.col("q").alias("b"), F.col("t").alias("end"), F.col("score").alias("sb"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from routewise.functions.dates import as_date
 from routewise.functions.text import fold, representative
 from routewise.operators.warehouse import Star
+from routewise.session import materialize
 
 MAX_TOP = 50
 MAX_TREND_DAYS = 365
@@ -280,16 +281,38 @@ def usage_dice_rated(star: Star, destination: str, month: int, min_rating=4) ->
                  F.avg(F.col("average_rating").cast("double")).alias("avg_rating")))
 
 
+def _usage_per_day(star: Star, from_date=None, to_date=None, route_id=None, destination=None) -> DataFrame:
+    j = star_join(star, route_id=route_id, destination=destination, from_date=from_date, to_date=to_date)
+    return (j.groupBy("route_key", "route_id", "origin", "destination", "full_date")
+            .agg(F.sum("search_count").cast("bigint").alias("searches"), F.sum("save_count").cast("bigint").alias("saves"))
+            .select("route_id", "origin", "destination", "full_date", "searches", "saves"))
+
+
 def route_usage_report(star: Star, from_date=None, to_date=None, route_id=None, destination=None,
                        limit=1000) -> DataFrame:
     """Searches and saves per route and day; latest days, then busiest routes, first."""
-    j = star_join(star, route_id=route_id, destination=destination, from_date=from_date, to_date=to_date)
-    per = j.groupBy("route_key", "route_id", "origin", "destination", "full_date").agg(
-        F.sum("search_count").cast("bigint").alias("searches"), F.sum("save_count").cast("bigint").alias("saves"))
-    out = per.orderBy(F.desc("full_date"), F.desc("searches"), "route_id")
-    if limit is not None:
-        out = out.limit(int(limit))
-    return out.select("route_id", "origin", "destination", "full_date", "searches", "saves")
+    out = (_usage_per_day(star, from_date, to_date, route_id, destination)
+           .orderBy(F.desc("full_date"), F.desc("searches"), "route_id"))
+    return out if limit is None else out.limit(int(limit))
+
+
+def printed_report(star: Star, from_date=None, to_date=None, route_id=None, destination=None, max_rows=None) -> DataFrame:
+    """The route usage report with numbered rows and its row total, which ``max_rows`` does not change.
+
+    Each day's routes are numbered on their own and shifted by the sizes of the
+    later days, so only one count per day comes together in one place.
+    """
+    rows = materialize(_usage_per_day(star, from_date, to_date, route_id, destination))
+    later = Window.orderBy(F.desc("full_date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("full_date").count().select(
+        "full_date", F.coalesce(F.sum("count").over(later), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("full_date").orderBy(F.desc("searches"), "route_id"))
+    numbered = rows.withColumn("within", within).join(days, "full_date").select(
+        (F.col("before") + F.col("within")).cast("bigint").alias("row_number"), F.lit(rows.count()).cast("bigint").alias("total_rows"),
+        *rows.columns)
+    if max_rows is not None:
+        numbered = numbered.where(F.col("row_number") <= int(max_rows))
+    return numbered.orderBy("row_number")
 
 
 def route_popularity(star: Star, destination=None, limit=100) -> DataFrame:
