@@ -166,8 +166,16 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...], id
             .mapInArrow(predict, "doc_id bigint, lang_pred string, score double"))
 
 
-def keep_identified(docs: DataFrame, samples: tuple[tuple[str, str], ...], least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose text is in one of the languages by at least this score."""
+def keep_identified(docs: DataFrame, samples: tuple[tuple[str, str], ...], least_score: float = 0, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose text is in one of the languages by at least this score.
+
+    A low score means that several known languages fit about equally well, as in very
+    short texts, so by default it drops nothing.  Without samples, every text that has
+    a letter stays.
+    """
+    if not samples:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_PER_CALL):

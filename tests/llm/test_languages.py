@@ -51,3 +51,10 @@ def test_odd_texts_and_missing_samples(spark):
     assert language.learn_languages(docs) == ()
     assert {r.lang_pred for r in language.identify_languages(docs, ()).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), samples).count() == 0
+
+
+def test_texts_stay_when_nothing_is_learned_or_languages_tie(spark):
+    docs = documents(spark, {1: "De.", 2: "a text without any label", 3: "12 !", 4: None})
+    sample = made_up("north", 60, 1)
+    for samples in (), (("one", sample), ("two", sample), ("three", sample)):
+        assert {r.doc_id for r in language.keep_identified(docs, samples).collect()} == {1, 2}
