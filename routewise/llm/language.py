@@ -3,6 +3,8 @@
 A suffix automaton of each language's sample knows every substring of it.  A text is
 parsed into the longest phrases that occur in the sample; the language that needs the
 fewest phrases, each weighted by the bits that name a place in its sample, wins.
+A symbol that the sample lacks costs as much as a phrase of the largest sample, so a
+language of which little is known does not win by its short sample.
 """
 
 from __future__ import annotations
@@ -111,11 +113,14 @@ def description_bits(texts: list[str], samples: tuple[tuple[str, str], ...]) ->
         if n:
             filled[at + n - 1] = len(p) - (n - 1) * LANE
     bits = np.zeros((len(parts), len(samples)))
-    for column, parser in enumerate(_parsers(samples)):
+    parsers = _parsers(samples)
+    symbols, most = np.array([np.bincount(p, minlength=256) for p in parts]), max(p.bits for p in parsers)
+    for column, parser in enumerate(parsers):
         for i in range(0, len(owner), LANES_PER_CALL):
             part = slice(i, i + LANES_PER_CALL)
             bits[:, column] += np.bincount(owner[part], parser.phrases(grid[part], filled[part]), len(parts))
-        bits[:, column] = (bits[:, column] + 1) * parser.bits
+        unseen = symbols @ (parser.code == parser.width - 2)
+        bits[:, column] = (bits[:, column] + 1) * parser.bits + unseen * (most - parser.bits)
     return bits
 
 

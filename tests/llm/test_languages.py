@@ -58,3 +58,14 @@ def test_texts_stay_when_nothing_is_learned_or_languages_tie(spark):
     sample = made_up("north", 60, 1)
     for samples in (), (("one", sample), ("two", sample), ("three", sample)):
         assert {r.doc_id for r in language.keep_identified(docs, samples).collect()} == {1, 2}
+
+
+def test_a_tiny_sample_wins_only_its_own_text():
+    samples = tuple((lang, made_up(lang, 2_000, 1)) for lang in SYLLABLES)
+    texts = [made_up(lang, 20, seed) for lang in SYLLABLES for seed in range(2, 12)]
+    for tiny in ("ok", "hello", "ska"):
+        got, _ = language.predict_languages(texts, (*samples, ("tiny", tiny)))
+        assert list(got) == [lang for lang in SYLLABLES for _ in range(10)]
+    # A language known from a few words is still told from the large ones.
+    few = (("north", made_up("north", 30, 1)), *samples[1:])
+    assert list(language.predict_languages(texts, few)[0]) == [lang for lang in SYLLABLES for _ in range(10)]
