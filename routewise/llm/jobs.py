@@ -49,7 +49,7 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines that documents share with many others, equal or one edit apart, per document."""
+    """Lines that documents share with others, equal or one edit apart, with their classes, per document."""
     return lines.repeated_lines(documents(spark, tables))
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routewise.llm.components import connected_components
 from routewise.llm.joins import broadcast_if_small
-from routewise.session import scratch_path
+from routewise.session import materialize, scratch_path
 
 EDITS = 1
 LEAST_CHARS = 16
@@ -100,52 +101,69 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     texts = long.join(wanted, "line_id", "left_semi").select("line_id", F.split("line", "").alias("chars"))
     chars = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("chars").alias("x")), "a")
              .join(texts.select(F.col("line_id").alias("b"), F.col("chars").alias("y")), "b"))
-    near = (chars.where(F.abs(F.size("x") - F.size("y")) <= edits)
-            .where(edit_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b"))
+    near = materialize(chars.where(F.abs(F.size("x") - F.size("y")) <= edits)
+                       .where(edit_distance(F.col("x"), F.col("y"), edits) <= edits).select("a", "b"))
     return near.union(near.select("b", "a"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_lines, n_links and ``removed``, the numbers of lines to drop.
+def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id_col: str = "doc_id", text_col: str = "text",
+                   classes: bool = True) -> DataFrame:
+    """One row per document: doc_id, n_lines, n_links, ``removed`` (the numbers of lines to drop) and ``classes``.
 
-    Equal lines and those at most ``edits`` edits apart count together.  Where they
-    occur more than ``copies`` times, the first occurrence (least document, then line)
-    stays and the others go.  n_links counts the different lines near the document's
-    lines.  Blank lines always stay.  A null text has no lines; documents that repeat
-    an id are treated as one; an empty table gives no rows.
+    ``classes`` has (at, class_id) for every line that another document has too or that
+    is near another line.  Equal lines, and those linked by steps of at most ``edits``
+    edits, are one class; its id is the least xxhash64 of its lines, which names its
+    representative.  Without ``classes`` the column is left out, which saves work.
+
+    What is removed is a choice apart: equal lines and those at most ``edits`` edits
+    apart count together, and where they occur more than ``copies`` times, the first
+    occurrence (least document, then line) stays and the others go.  Fewer copies are
+    often quotations that belong to their text.  n_links counts the different lines near
+    the document's lines.  Blank lines always stay and have no class.  A null text has no
+    lines; documents that repeat an id are treated as one; an empty table gives no rows.
     """
     spark = docs.sparkSession
     lines = (docs.where(F.col(text_col).isNotNull())
              .select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line")))
     folder = scratch_path(spark, "lines")
-    (lines.where("trim(line) != ''").groupBy("line").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
-     .select(F.xxhash64("line").alias("line_id"), "line", "copies", "first_doc").write.parquet(folder))
+    (lines.where("trim(line) != ''").groupBy("line").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+     .select(F.xxhash64("line").alias("line_id"), "line", "copies", "first_doc", "last_doc").write.parquet(folder))
     distinct = spark.read.parquet(folder)
-    facts = distinct.select("line_id", "copies", "first_doc")
+    facts = distinct.select("line_id", "copies", "first_doc", "last_doc")
     links = similar_lines(distinct.select("line_id", "line"), edits)
     around = (links.join(facts, links.b == facts.line_id)
               .groupBy("a").agg(F.count("*").alias("links"), F.sum("copies").alias("near_copies"),
                                 F.min(F.struct("first_doc", F.col("b").alias("line_id"))).alias("near_first")))
+    if classes:
+        members = connected_components(links)
+        around = around.join(members, around.a == members.node, "left").drop("node")
+    else:
+        around = around.withColumn("component", F.lit(None).cast("bigint"))
     folder = scratch_path(spark, "repeated-lines")
     (facts.join(around, facts.line_id == around.a, "left")
      .withColumn("often", F.col("copies") + F.coalesce("near_copies", F.lit(0)) > copies)
-     .where("often OR links > 0")
-     .select("line_id", F.coalesce("links", F.lit(0)).alias("links"), "often",
+     .where("often OR links > 0 OR first_doc < last_doc" if classes else "often OR links > 0")
+     .select("line_id", F.coalesce("links", F.lit(0)).alias("links"), "often", F.coalesce("component", "line_id").alias("class_id"),
              # Only the line that came first keeps an occurrence, in its first document.
              F.when(F.col("near_first").isNull() | (F.struct("first_doc", "line_id") < F.col("near_first")), F.col("first_doc")).alias("kept_in"))
      .write.parquet(folder))
-    marked = broadcast_if_small(spark.read.parquet(folder))
-    found = (lines.select("doc_id", "at", F.xxhash64("line").alias("line_id")).join(marked, "line_id")
-             .groupBy("doc_id", "line_id").agg(F.first("links").alias("links"), F.first("often").alias("often"), F.first("kept_in").alias("kept_in"),
-                                               F.array_sort(F.collect_list("at")).alias("at"))
-             .select("doc_id", "links", F.when(~F.col("often"), F.array().cast("array<int>"))
+    marked = spark.read.parquet(folder)
+    # Shared lines grow with the documents.  Dealing by document after the join lets Spark split a very common line.
+    found = (lines.select("doc_id", "at", F.xxhash64("line").alias("line_id")).join(marked if classes else broadcast_if_small(marked), "line_id")
+             .repartition("doc_id").groupBy("doc_id", "line_id")
+             .agg(*(F.first(c).alias(c) for c in ("links", "often", "kept_in", "class_id")), F.array_sort(F.collect_list("at")).alias("at"))
+             .select("doc_id", "links", F.transform("at", lambda i: F.struct(i.alias("at"), F.col("class_id").alias("class_id"))).alias("classes"),
+                     F.when(~F.col("often"), F.array().cast("array<int>"))
                      .when(F.col("kept_in") == F.col("doc_id"), F.slice("at", 2, F.size("at"))).otherwise(F.col("at")).alias("at"))
-             .groupBy("doc_id").agg(F.sum("links").alias("n_links"), F.array_sort(F.flatten(F.collect_list("at"))).alias("removed")))
+             .groupBy("doc_id").agg(F.sum("links").alias("n_links"), F.array_sort(F.flatten(F.collect_list("at"))).alias("removed"),
+                                    F.array_sort(F.flatten(F.collect_list("classes"))).alias("classes")))
     counts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).alias("n")) \
         .groupBy("doc_id").agg(F.max("n").alias("n_lines"))
-    return counts.join(found, "doc_id", "left").select(
+    out = counts.join(found, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+        F.coalesce("classes", F.array().cast("array<struct<at:int,class_id:bigint>>")).alias("classes"))
+    return out if classes else out.drop("classes")
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,7 +171,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIE
 
     Documents that had no text to begin with stay as they are.
     """
-    removed = (repeated_lines(docs, edits, copies, id_col, text_col).where(F.size("removed") > 0)
+    removed = (repeated_lines(docs, edits, copies, id_col, text_col, classes=False).where(F.size("removed") > 0)
                .select(F.col("doc_id").alias("_line_doc"), F.col("removed").alias("_line_gone")))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_line_gone", i)), "\n")
     joined = docs.join(removed, F.col(id_col) == F.col("_line_doc"), "left")

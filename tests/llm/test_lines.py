@@ -68,3 +68,12 @@ def test_only_frequent_lines_are_removed_and_the_first_stays(spark):
 
 def test_empty_table(spark):
     assert repeated_lines(documents(spark, {1: "a"}).where("doc_id < 0")).count() == 0
+
+
+def test_lines_of_few_documents_have_a_class(spark):
+    pair, near = "A line that only two pages carry.", "A line that only two pages carry!"
+    texts = {1: f"{pair}\nown line of the first page", 2: f"second page\n{pair}", 3: near, 4: near[:-1] + "!!", 5: "short\n\nno. 5", 6: "short\n", 7: None}
+    got = {r.doc_id: {c.at: c.class_id for c in r.classes} for r in repeated_lines(documents(spark, texts)).collect()}
+    assert {i: list(c) for i, c in got.items()} == {1: [0], 2: [1], 3: [0], 4: [0], 5: [0], 6: [0], 7: []}
+    # Copies and near copies are one class, also where only a third line links them.
+    assert got[1][0] == got[2][1] == got[3][0] == got[4][0] != got[5][0] == got[6][0]
