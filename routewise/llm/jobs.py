@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm import language, leaks, lines, packing, passages, secrets, shards, simhash, token_files, tokens
+from routewise.llm import language, leaks, lines, packing, passages, ranking, secrets, shards, simhash, token_files, tokens, vectors
 from routewise.session import scratch_path
 from routewise.sources.tables import table_path
 
@@ -70,3 +70,14 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Remove 400-byte strings that occur more than once in all documents; what is left is named by its SHA-256."""
     kept = passages.remove_repeated_passages(documents(spark, tables))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five embeddings nearest by inner product to every fiftieth one."""
+    rows = spark.read.parquet(table_path(tables, "embeddings"))
+    return vectors.nearest_vectors(rows.where("vec_id % 50 = 0"), rows)
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranking.rank_documents(documents(spark, tables), spark.read.parquet(table_path(tables, "benchmark")))
