@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routewise.functions import itinerary as it
+from routewise.operators import account_merge
 from routewise.operators import changes as X
 from routewise.plans import snapshots
 from routewise.session import scratch_path
@@ -77,12 +78,24 @@ def delete_users(spark: SparkSession, base_dir: str, root: str | None = None) ->
     t = {n: read_table(spark, base_dir, n) for n in
          ("users", "account_events", "saved_routes", "comments", "search_history")}
     d = X.delete_users(t["users"], t["account_events"], t["saved_routes"], t["comments"], t["search_history"])
+    return _publish_accounts(spark, base_dir, root, d).select("id", "name", "email", "role", "status")
+
+
+def account_change_merge(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """All queued account events applied in order, with what deleted users leave behind."""
+    t = {n: read_table(spark, base_dir, n) for n in
+         ("users", "account_events", "saved_routes", "comments", "search_history")}
+    d = account_merge.merge_accounts(t["users"], t["account_events"], t["saved_routes"], t["comments"], t["search_history"])
+    return _publish_accounts(spark, base_dir, root, d)
+
+
+def _publish_accounts(spark: SparkSession, base_dir: str, root: str | None, d: X.UserDeletion) -> DataFrame:
     root = root or scratch_path(spark, "users-changes")
     snapshots.start_from(spark, root, {n: table_path(base_dir, n) for n in
                                        ("users", "saved_routes", "comments", "search_history")})
     v = snapshots.publish(spark, root, {"users": d.users, "saved_routes": d.saved_routes, "comments": d.comments,
                                         "search_history": d.search_history, "rejected": d.rejected})
-    return snapshots.read(spark, root, "users", v).select("id", "name", "email", "role", "status")
+    return snapshots.read(spark, root, "users", v)
 
 
 def add_saves(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

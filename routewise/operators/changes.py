@@ -29,14 +29,14 @@ class Applied:
     rejected: DataFrame
 
 
-def _reason(*rules: tuple[Column, str]) -> Column:
+def first_reason(*rules: tuple[Column, str]) -> Column:
     out = None
     for cond, why in rules:
         out = F.when(cond, F.lit(why)) if out is None else out.when(cond, F.lit(why))
     return out
 
 
-def _pick(df: DataFrame, keys: list[str], last: bool = False) -> DataFrame:
+def pick_row(df: DataFrame, keys: list[str], last: bool = False) -> DataFrame:
     """The row with the lowest (or highest) ``seq`` per key, whole.
 
     An aggregation, not a window: it combines inside each task before the
@@ -64,13 +64,13 @@ def _steps_json(c) -> Column:
 def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     """Creates in seq order; duplicates (ignoring case, trailing spaces), blanks and bad steps rejected."""
     c = edits.where(F.col("action") == "create").withColumn("_rid", trim_space("route_id"))
-    invalid = _reason((is_blank("route_id") | is_blank("from_location") | is_blank("to_location"), "required"),
+    invalid = first_reason((is_blank("route_id") | is_blank("from_location") | is_blank("to_location"), "required"),
                       (~it.steps_complete("steps"), "incomplete steps"))
     c = c.withColumn("reason", invalid).withColumn("_k", ci_key("_rid"))
     known = routes.select(ci_key("route_id").alias("_k")).distinct()
     valid = c.where(F.col("reason").isNull())
     fresh = valid.join(known, "_k", "left_anti")
-    accepted = _pick(fresh, ["_k"])
+    accepted = pick_row(fresh, ["_k"])
     dup = (valid.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("duplicate")))
     rejected = c.where(F.col("reason").isNotNull()).unionByName(dup).select(*edits.columns, "reason")
     new = number_rows(accepted, ["seq"], "id", start=max_or_zero(routes, "id")).select(
@@ -85,11 +85,11 @@ def insert_routes(routes: DataFrame, edits: DataFrame) -> Applied:
 def update_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     """The latest update per route id (ignoring case) overwrites every editable field."""
     u = edits.where(F.col("action") == "update").withColumn("_k", F.lower("route_id"))
-    cand = _pick(u, ["_k"], last=True)
+    cand = pick_row(u, ["_k"], last=True)
     superseded = u.join(cand.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("superseded"))
     r = routes.withColumn("_k", F.lower("route_id"))
     known = r.select("_k").distinct().withColumn("_known", F.lit(True))
-    cand = cand.join(known, "_k", "left").withColumn("reason", _reason(
+    cand = cand.join(known, "_k", "left").withColumn("reason", first_reason(
         (F.col("_known").isNull(), "unknown route"),
         (is_blank("from_location") | is_blank("to_location"), "required")))
     ok = cand.where(F.col("reason").isNull()).select(
@@ -136,7 +136,7 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     flip = F.when(valid_create, F.lit(True)).when(F.col("action") == "delete", F.lit(False))
     e = last_value(e, ["_k"], "seq", flip, "_flip_before", inclusive=False)
     e = e.withColumn("_exists", F.coalesce(F.col("_flip_before"), F.col("_init"))).drop("_flip_before")
-    reason = _reason(
+    reason = first_reason(
         ((F.col("action") == "create") & F.col("_exists"), "exists"),
         ((F.col("action") == "create") & ~valid_create, "required"),
         ((F.col("action").isin("update", "delete")) & ~F.col("_exists"), "unknown route"),
@@ -144,18 +144,19 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     # The scanned edits feed several picks below: compute them once.
     e = materialize(e.withColumn("reason", reason))
     acc = e.where(F.col("reason").isNull())
-    last_any = _pick(acc, ["_k"], last=True)
+    last_any = pick_row(acc, ["_k"], last=True)
     alive_keys = last_any.where(F.col("action") != "delete").select("_k")
     deleted_keys = last_any.where(F.col("action") == "delete").select("_k")
-    last_fields = _pick(acc.where(F.col("action") != "delete"), ["_k"], last=True).join(alive_keys, "_k", "left_semi")
-    last_create = (_pick(acc.where(F.col("action") == "create"), ["_k"], last=True)
+    last_fields = (pick_row(acc.where(F.col("action") != "delete"), ["_k"], last=True)
+                   .join(alive_keys, "_k", "left_semi"))
+    last_create = (pick_row(acc.where(F.col("action") == "create"), ["_k"], last=True)
                    .join(alive_keys, "_k", "left_semi")
                    .select("_k", F.col("seq").alias("_cseq"), trim_space("route_id").alias("_crid"),
                            F.col("ts").alias("_cts")))
     new_ids = number_rows(last_create, ["_cseq"], "_cid", start=max_or_zero(routes, "id")).select(
         "_k", "_cid", "_crid", "_cts")
     fields = last_fields.select(
-        "_k", trim_space("from_location").alias("n_from_location"), trim_space("to_location").alias("n_to_location"),
+        "_k", F.lit(True).alias("_edited"), trim_space("from_location").alias("n_from_location"), trim_space("to_location").alias("n_to_location"),
         blank_to_null("duration").alias("n_duration"), blank_to_null("fare").alias("n_fare"),
         blank_to_null("transport_type").alias("n_transport_type"), _tags_json("tags").alias("n_tags"),
         _steps_json("steps").alias("n_steps"), blank_to_null("map_embed_url").alias("n_map_embed_url"))
@@ -169,7 +170,7 @@ def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
     cols = ["from_location", "to_location", "duration", "fare", "transport_type", "tags", "steps", "map_embed_url"]
     stored = kept.join(fields, "_k", "left").select(
         "_k", "id", "route_id",
-        *[F.when(F.col("n_from_location").isNotNull(), F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
+        *[F.when(F.col("_edited"), F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
         "created_at", "search_count")
     made = created.join(fields, "_k").select(
         "_k", "id", "route_id", *[F.col(f"n_{c}").alias(c) for c in cols], "created_at",
@@ -186,10 +187,10 @@ def register_users(users: DataFrame, events: DataFrame, role: str = "user") -> A
     s = (events.where(F.col("action") == "signup")
          .withColumn("_name", trim_space("name")).withColumn("_email", F.lower(trim_space("email")))
          .withColumn("_k", ci_key("_email")))
-    s = s.withColumn("reason", _reason((is_blank("name") | is_blank("email"), "required")))
+    s = s.withColumn("reason", first_reason((is_blank("name") | is_blank("email"), "required")))
     valid = s.where(F.col("reason").isNull())
     fresh = valid.join(users.select(ci_key("email").alias("_k")).distinct(), "_k", "left_anti")
-    accepted = _pick(fresh, ["_k"])
+    accepted = pick_row(fresh, ["_k"])
     dup = valid.join(accepted.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("email taken"))
     new = number_rows(accepted, ["seq"], "id", start=max_or_zero(users, "id")).select(
         "id", F.col("_name").alias("name"), F.col("_email").alias("email"), F.lit(role).alias("role"),
@@ -198,13 +199,13 @@ def register_users(users: DataFrame, events: DataFrame, role: str = "user") -> A
     return Applied(users.unionByName(new.select(*users.columns)), rejected)
 
 
-def _admin_checked(events: DataFrame, users: DataFrame) -> DataFrame:
+def admin_checked(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events with ``reason`` set when the actor is not an admin or the target is unknown or an admin."""
     admins = _admins(users)
     targets = users.select(F.col("id").alias("user_id"), role_of().alias("_trole"))
     e = (events.join(admins, events["actor_id"] == admins["_admin"], "left")
          .join(targets, "user_id", "left"))
-    return e.withColumn("reason", _reason(
+    return e.withColumn("reason", first_reason(
         (F.col("_admin").isNull(), "not an admin"),
         (F.col("_trole").isNull(), "unknown user"),
         (F.col("_trole") == "admin", "target is an admin")))
@@ -213,9 +214,9 @@ def _admin_checked(events: DataFrame, users: DataFrame) -> DataFrame:
 def update_users(users: DataFrame, events: DataFrame) -> Applied:
     """Latest admin edit per user sets name and email, unless the email is held by someone else."""
     e = events.where(F.col("action") == "edit")
-    last = _pick(e, ["user_id"], last=True)
+    last = pick_row(e, ["user_id"], last=True)
     superseded = e.join(last.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("superseded"))
-    win = _admin_checked(last, users).withColumn("_k", ci_key("email"))
+    win = admin_checked(last, users).withColumn("_k", ci_key("email"))
     held = (users.select(F.col("id").alias("_holder"), ci_key("email").alias("_k"))
             .join(win.select("_k", "user_id"), "_k")
             .where(F.col("_holder") != F.col("user_id")).select("user_id").distinct()
@@ -224,7 +225,7 @@ def update_users(users: DataFrame, events: DataFrame) -> Applied:
               .agg(F.count_distinct("user_id").alias("_n")).where("_n > 1")
               .select("_k", F.lit(True).alias("_shared")))
     win = win.join(held, "user_id", "left").join(shared, "_k", "left")
-    win = win.withColumn("reason", F.coalesce(F.col("reason"), _reason(
+    win = win.withColumn("reason", F.coalesce(F.col("reason"), first_reason(
         (is_blank("name") | is_blank("email"), "required"),
         (F.col("_held").isNotNull() | F.col("_shared").isNotNull(), "email taken"))))
     ok = win.where(F.col("reason").isNull()).select(
@@ -250,16 +251,16 @@ def _status_after(cum: Column, setval: Column, setcum: Column, init: Column) ->
             .otherwise(F.when(odd, "active").otherwise("restricted")))
 
 
-def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
-    """Status sets and toggles in seq order per non-admin user.
+def status_changes(users: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Final status per user (user_id, _after), the events that changed one, and the rejected events.
 
     After the last set (or from the stored status), k toggles give: the base
     when k = 0; from 'active', restricted for odd k and active for even k;
     from anything else, active for odd k and restricted for even k.
     """
     e = events.where(F.col("action").isin("set_status", "toggle_status"))
-    e = _admin_checked(e, users)
-    e = e.withColumn("reason", F.coalesce(F.col("reason"), _reason(
+    e = admin_checked(e, users)
+    e = e.withColumn("reason", F.coalesce(F.col("reason"), first_reason(
         ((F.col("action") == "set_status") & ~F.coalesce(F.col("status").isin("active", "restricted"),
                                                           F.lit(False)), "bad status"))))
     ok = e.where(F.col("reason").isNull()).join(
@@ -279,16 +280,20 @@ def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
     ok = ok.withColumn("_after", _status_after(F.col("_cum"), F.col("_setval"), F.col("_setcum"), F.col("_init")))
     ok = ok.withColumn("_before", F.when(F.col("_n_before") == 0, F.col("_init")).otherwise(
         _status_after(F.col("_cum") - toggled, F.col("_setval_prev"), F.col("_setcum_prev"), F.col("_init"))))
-    changed = ok.where(~F.col("_after").eqNullSafe(F.col("_before")))
-    final = _pick(ok.select("user_id", "seq", "_after"), ["user_id"], last=True).select(
-        F.col("user_id").alias("id"), "_after")
-    stamp = _pick(changed.select("user_id", "seq", "ts"), ["user_id"], last=True).select(
-        F.col("user_id").alias("id"), F.col("ts").alias("_ts"))
+    changed = ok.where(~F.col("_after").eqNullSafe(F.col("_before"))).select("user_id", "seq", "ts")
+    final = pick_row(ok.select("user_id", "seq", "_after"), ["user_id"], last=True).select("user_id", "_after")
+    return final, changed, e.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
+
+
+def set_user_status(users: DataFrame, events: DataFrame) -> Applied:
+    """Status sets and toggles in seq order per non-admin user."""
+    final, changed, rejected = status_changes(users, events)
+    final = final.withColumnRenamed("user_id", "id")
+    stamp = pick_row(changed, ["user_id"], last=True).select(F.col("user_id").alias("id"), F.col("ts").alias("_ts"))
     j = users.join(final, "id", "left").join(stamp, "id", "left")
     table = j.select("id", "name", "email", "role",
                      F.when(F.col("_ts").isNotNull(), F.col("_after")).otherwise(F.col("status")).alias("status"),
                      "created_at", F.coalesce("_ts", "updated_at").alias("updated_at"))
-    rejected = e.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
     return Applied(table, rejected)
 
 
@@ -304,7 +309,7 @@ class UserDeletion:
 def delete_users(users: DataFrame, events: DataFrame, saves: DataFrame, comments: DataFrame,
                  history: DataFrame) -> UserDeletion:
     """Admins delete non-admin users: their saves and comments go, their searches turn anonymous."""
-    e = _admin_checked(events.where(F.col("action") == "delete"), users)
+    e = admin_checked(events.where(F.col("action") == "delete"), users)
     gone = e.where(F.col("reason").isNull()).select(F.col("user_id").alias("_gone")).distinct()
     def drop(df, c):
         return df.join(gone, df[c] == gone["_gone"], "left_anti")
@@ -333,7 +338,7 @@ def add_saves(saves: DataFrame, actions: DataFrame, users: DataFrame) -> Applied
     ok = ok.withColumn("_k", ci_key("route_id"))
     have = saves.select("user_id", ci_key("route_id").alias("_k")).distinct()
     fresh = ok.join(have, ["user_id", "_k"], "left_anti")
-    first = _pick(fresh, ["user_id", "_k"])
+    first = pick_row(fresh, ["user_id", "_k"])
     dup = ok.join(first.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("already saved"))
     new = number_rows(first, ["seq"], "id", start=max_or_zero(saves, "id")).select(
         "id", "user_id", "route_id", "from_location", "to_location", F.col("ts").alias("saved_at"))
@@ -392,7 +397,7 @@ def delete_comments(comments: DataFrame, actions: DataFrame, users: DataFrame) -
     c = comments.select(F.col("id").alias("comment_id"), F.col("user_id").alias("_author"))
     actors = users.select(F.col("id").alias("actor_id"), role_of().alias("_arole"))
     j = d.join(c, "comment_id", "left").join(actors, "actor_id", "left")
-    j = j.withColumn("reason", _reason(
+    j = j.withColumn("reason", first_reason(
         (F.col("_author").isNull(), "not found"),
         (F.col("_arole").isNull() | ((F.col("_author") != F.col("actor_id")) & (F.col("_arole") != "admin")),
          "not allowed")))
