@@ -4,7 +4,9 @@ Lines within ``edits`` edits of each other must share one of ``edits + 1`` even
 segments, moved by a few characters at most.  Every distinct line is indexed by the
 segments of its own length and probes the places where shorter or equal lines could
 have theirs; pairs that share a segment are verified by a banded bit-parallel edit
-distance.  Everything is expressed in Spark's own functions.
+distance.  For a single edit, lines that share a segment are not paired: the place where
+they may differ is narrowed down piece by piece, which leaves families of lines that
+differ in one character only.  Everything is expressed in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from routewise.session import materialize, scratch_path
 EDITS = 1
 LEAST_CHARS = 16
 COPIES = 6
+PIECES = 16
+
+# Roles of a line towards the one it is compared with.
+SAME, SHORT, LONG = range(3)
 
 
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
@@ -106,6 +112,58 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return near.union(near.select("b", "a"))
 
 
+def _pieces(role: Column, mark: Column, start: Column, size: Column, count: int, places: list[Column] | None = None) -> Column:
+    """The pieces of a line's open part that may hold the edit, each with a hash of all that is outside it.
+
+    ``size`` counts the places of an edit.  The shorter line of a pair has one character
+    less there, so what follows its piece starts one character earlier.
+    """
+    width = F.ceil(size / count).cast("int")
+
+    def piece(q: Column) -> Column:
+        end = F.least((q + 1) * width, size)
+        before = F.col("line").substr(start + 1, q * width)
+        after = F.col("line").substr(start + end + 1 - (role == SHORT).cast("int"), size - end)
+        return F.struct(role.alias("role"), F.xxhash64(mark, q, before, after).alias("mark"), (start + q * width).cast("int").alias("start"),
+                        (end - q * width).cast("int").alias("size"))
+
+    return F.array(*map(piece, places)) if places else F.transform(F.sequence(F.lit(0), F.ceil(size / width).cast("int") - 1), piece)
+
+
+def _met(rows: DataFrame) -> DataFrame:
+    """The rows whose mark another line has too, in the other role where roles differ."""
+    both = (F.min("role") == SAME) & (F.count("*") > 1) | (F.min("role") == SHORT) & (F.max("role") == LONG)
+    marks = materialize(rows.groupBy("mark").agg(both.alias("met")).where("met").select("mark"))
+    return rows.join(broadcast_if_small(marks), "mark", "left_semi")
+
+
+def line_families(lines: DataFrame) -> DataFrame:
+    """(family, line_id): different lines that are all one edit apart, every such pair in exactly one family.
+
+    Lines that differ in one replaced character form one family of any size; a line and
+    the one it becomes by an insertion are a family of two.  ``lines`` is as for
+    ``similar_lines``.
+    """
+    long = lines.where(F.length("line") >= LEAST_CHARS)
+    length = F.length("line")
+    # The two segments: the edit is in one of them, and the other is shared.
+    halves = [_pieces(F.lit(role), F.xxhash64(F.lit(role == SAME), length - int(role == LONG)), F.lit(0), length + int(role == SHORT), 2,
+                      [F.lit(0), F.lit(1)]) for role in (SAME, SHORT, LONG)]
+    open_parts = materialize(_met(long.select("line_id", F.inline(F.concat(*halves)))))
+    rows = materialize(long.join(broadcast_if_small(open_parts), "line_id"))
+    while rows.agg(F.max("size")).first()[0] not in (None, 1):
+        pieces = _pieces(F.col("role"), F.col("mark"), F.col("start"), F.col("size"), PIECES)
+        rows = materialize(_met(rows.select("line_id", "line", F.inline(pieces))))
+    near = edit_distance(F.split("line", ""), F.split("other", ""), 1) <= 1
+    same = rows.where(F.col("role") == SAME).select("mark", "line_id", "line")
+    first = same.groupBy("mark").agg(F.min(F.struct("line_id", "line")).alias("first")).select("mark", F.col("first.line").alias("other"))
+    replaced = same.join(first, "mark").where(near).select(F.col("mark").alias("family"), "line_id")
+    short, longer = (rows.where(F.col("role") == role) for role in (SHORT, LONG))
+    inserted = (short.select("mark", F.col("line_id").alias("a"), "line").join(longer.select("mark", F.col("line_id").alias("b"), F.col("line").alias("other")), "mark")
+                .dropDuplicates(["a", "b"]).where(near).select(F.xxhash64("a", "b").alias("family"), F.explode(F.array("a", "b")).alias("line_id")))
+    return replaced.union(inserted)
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id_col: str = "doc_id", text_col: str = "text",
                    classes: bool = True) -> DataFrame:
     """One row per document: doc_id, n_lines, n_links, ``removed`` (the numbers of lines to drop) and ``classes``.
@@ -130,12 +188,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id
      .select(F.xxhash64("line").alias("line_id"), "line", "copies", "first_doc", "last_doc").write.parquet(folder))
     distinct = spark.read.parquet(folder)
     facts = distinct.select("line_id", "copies", "first_doc", "last_doc")
-    links = similar_lines(distinct.select("line_id", "line"), edits)
-    around = (links.join(facts, links.b == facts.line_id)
-              .groupBy("a").agg(F.count("*").alias("links"), F.sum("copies").alias("near_copies"),
-                                F.min(F.struct("first_doc", F.col("b").alias("line_id"))).alias("near_first")))
+    texts = distinct.select("line_id", "line")
+    families = line_families(texts) if edits == 1 else (
+        similar_lines(texts, edits).where("a < b").select(F.xxhash64("a", "b").alias("family"), F.explode(F.array("a", "b")).alias("line_id")))
+    families = materialize(families.join(facts, "line_id").drop("last_doc"))
+    whole = families.groupBy("family").agg(F.count("*").alias("lines"), F.sum("copies").alias("all_copies"), F.min("line_id").alias("least"),
+                                           F.min(F.struct("first_doc", "line_id")).alias("first"))
+    met = materialize(families.join(whole, "family"))
+    around = (met.groupBy(F.col("line_id").alias("a")).agg(F.sum(F.col("lines") - 1).alias("links"), F.sum(F.col("all_copies") - F.col("copies")).alias("near_copies"),
+                                                           F.min("first").alias("near_first")))
     if classes:
-        members = connected_components(links)
+        members = connected_components(met.select(F.col("line_id").alias("a"), F.col("least").alias("b")))
         around = around.join(members, around.a == members.node, "left").drop("node")
     else:
         around = around.withColumn("component", F.lit(None).cast("bigint"))
@@ -145,7 +208,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, copies: int = COPIES, id
      .where("often OR links > 0 OR first_doc < last_doc" if classes else "often OR links > 0")
      .select("line_id", F.coalesce("links", F.lit(0)).alias("links"), "often", F.coalesce("component", "line_id").alias("class_id"),
              # Only the line that came first keeps an occurrence, in its first document.
-             F.when(F.col("near_first").isNull() | (F.struct("first_doc", "line_id") < F.col("near_first")), F.col("first_doc")).alias("kept_in"))
+             F.when(F.col("near_first").isNull() | (F.struct("first_doc", "line_id") == F.col("near_first")), F.col("first_doc")).alias("kept_in"))
      .write.parquet(folder))
     marked = spark.read.parquet(folder)
     # Shared lines grow with the documents.  Dealing by document after the join lets Spark split a very common line.

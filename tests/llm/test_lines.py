@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from routewise.llm.lines import drop_repeated_lines, edit_distance, repeated_lines, similar_lines
+from routewise.llm.lines import drop_repeated_lines, edit_distance, line_families, repeated_lines, similar_lines
 from tests.llm.rows import ODD, documents
 
 
@@ -49,6 +49,21 @@ def test_join_finds_every_near_pair(spark):
         assert want and sorted(map(tuple, similar_lines(table, edits).collect())) == sorted(want)
 
 
+def test_families_hold_every_pair_one_edit_apart_once(spark):
+    rng = random.Random(6)
+    lines = ["".join(rng.choice("ab ") for _ in range(rng.randrange(16, 24))) for _ in range(30)] + ["a" * n for n in range(16, 20)]
+    lines += ["x" * 70 + "".join(rng.choice("ab") for _ in range(3)) + "é" * 50 for _ in range(6)]
+    lines += [edited(rng, rng.choice(lines), 1) for _ in range(250)] + [f"one family that differs in {chr(65 + i)} only" for i in range(200)]
+    lines = sorted({x for x in lines if len(x) >= 16})
+    want = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
+            if abs(len(a) - len(b)) <= 1 and sum(x != y for x, y in zip(a, b)) < 40 and distance(a, b) == 1}
+    families = {}
+    for r in line_families(spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")).collect():
+        families.setdefault(r.family, []).append(r.line_id)
+    pairs = [(i, j) for members in families.values() for i in members for j in members if i > j]
+    assert len(pairs) == len(set(pairs)) and set(pairs) == want
+
+
 def test_only_frequent_lines_are_removed_and_the_first_stays(spark):
     often, rare = "A footer that many pages carry, no. 1", "A line that only three pages carry."
     texts = ODD | {100 + i: f"own line of page {i * 7919}\n{often}\n\n{often}" for i in range(5)}
