@@ -19,7 +19,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routewise.llm.joins import broadcast_if_small
 from routewise.session import scratch_path
 
 WINDOW = 400
@@ -28,6 +27,7 @@ BLOCK = 1 << 20
 PLACE_BITS = np.uint64(24)
 SORTED_TOGETHER = 4096
 LARGEST_SORT = 50_000
+HOT_COPIES = 10_000
 
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -165,16 +165,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = distinct.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     (distinct.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "hash", "members", "place", "start", "windows")).alias("wanted"))
      .write.parquet(f"{folder}/wanted"))
-    docs.join(broadcast_if_small(spark.read.parquet(f"{folder}/wanted"), "wanted"), "doc_id").select("text", "wanted").mapInArrow(
+    # Both joins with the texts deal them by document, at every size; the narrow side is the one kept in memory.
+    docs.join(spark.read.parquet(f"{folder}/wanted").hint("shuffle_hash"), "doc_id").select("text", "wanted").mapInArrow(
         read, "key bigint, hash bigint, members bigint, place bigint, bytes binary").write.parquet(f"{folder}/bytes")
     rows = spark.read.parquet(f"{folder}/bytes")
     ordered = rows.where(F.col("members") <= LARGEST_SORT).drop("members").repartition("key").sortWithinPartitions("key")
     found = ordered.mapInArrow(_sort_contexts, "key bigint, hash bigint, first bigint, last bigint")
     found = found.union(_count_windows(rows.where(F.col("members") > LARGEST_SORT)))
-    copied = distinct.where("copies > 1").select("key", "hash", F.lit(0).cast("bigint").alias("first"), (F.col("windows") + WINDOW - 1).alias("last"))
+    whole = [F.lit(0).cast("bigint").alias("first"), (F.col("windows") + WINDOW - 1).alias("last")]
+    # Contexts with very many copies are few, and would each meet in one task: their marks go to the copies.
+    hot = distinct.where(F.col("copies") > HOT_COPIES).select("key", "hash", *whole)
+    tagged = every.join(F.broadcast(hot), ["key", "hash"], "left")
+    copied = distinct.where(F.col("copies").between(2, HOT_COPIES)).select("key", "hash", *whole)
     # A context may be both copied and partly found in others.
     marks = found.union(copied).groupBy("key", "hash").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return (every.join(marks, ["key", "hash"]).groupBy("doc_id")
+    marked = tagged.where("first IS NULL").drop("first", "last").join(marks, ["key", "hash"]).unionByName(tagged.where("first IS NOT NULL"))
+    return (marked.groupBy("doc_id")
             .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last")).alias("b"))).alias("spans")))
 
 
@@ -198,7 +204,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     folder = scratch_path(docs.sparkSession, "repeated-spans")
     repeated_spans(texts).write.parquet(folder)
-    spans = broadcast_if_small(docs.sparkSession.read.parquet(folder), "spans")
+    spans = docs.sparkSession.read.parquet(folder).hint("shuffle_hash")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
