@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 from routewise.llm.leaks import SHARE, STRETCH, drop_leaks, find_leaks
 from tests.llm.rows import ODD, documents
@@ -32,9 +33,9 @@ def test_copied_passages_are_found_despite_replaced_words(spark):
     for (doc, item), agreeing in found.items():
         least = SHARE * min(STRETCH, len(items[item]))
         assert best_stretch(texts[doc], " ".join(items[item])) >= agreeing >= least
-    # Items under seven words are no evidence; all others are found whole and with every eighth word replaced.
-    assert {(10 * i + k, i) for i in range(4) for k in (0, 1)} | {(100, 0)} <= found.keys()
-    assert not {doc for doc, _ in found} & {3, 13, 23, 33, 40, 41, 42, 43}
+    # All are found whole and with every eighth word replaced; the item of five words has no eighth.
+    assert {(10 * i + k, i) for i in range(5) for k in (0, 1)} | {(42, 4), (100, 0)} <= found.keys()
+    assert not {doc for doc, _ in found} & {3, 13, 23, 33, 43}
     docs = documents(spark, texts)
     kept = drop_leaks(docs, known)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == texts.keys() - {doc for doc, _ in found}
@@ -46,3 +47,24 @@ def test_odd_texts_and_empty_tables(spark):
     assert [(r.doc_id, r.item_id) for r in find_leaks(docs.union(docs), known).collect()] == [(2, 1)]
     assert find_leaks(docs.limit(0), known).count() == 0
     assert find_leaks(docs, known.limit(0)).count() == 0 and drop_leaks(docs, known.limit(0)).count() == len(ODD)
+
+
+def test_every_allowed_replacement_is_found(spark):
+    word = lambda i: "".join(chr(97 + (i // 26 ** k) % 26) for k in range(3)) + "x"
+    items = {length: " ".join(word(length * 100 + i) for i in range(length)) for length in range(4, 14)}
+    texts, want = {}, set()
+    for length, text in items.items():
+        allowed = 0 if length < 7 else length - -(-8 * length // 10)
+        for k in range(allowed + 2):
+            for gone in combinations(range(length), k):
+                texts[len(texts)] = "some other text " + " ".join("new" if i in gone else w for i, w in enumerate(text.split())) + " and more"
+                if k <= allowed and length >= 5:
+                    want.add((len(texts) - 1, length))
+    got = find_leaks(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
+def test_text_without_spaces(spark):
+    items = spark.createDataFrame([(1, "今日はとても良い天気ですね"), (2, "ไปโรงเรียน")], "item_id bigint, text string")
+    texts = {1: "昨日。今日はとても良い天気ですね、と言った", 2: "今日は雨です", 3: "เขาไปโรงเรียนแล้ว", 4: "今日はとても悪い天気ですね"}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), items).collect()} == {(1, 1), (4, 1), (3, 2)}
