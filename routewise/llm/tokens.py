@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# About 60 MB; workers keep their encoder between tasks.
-CACHED_WORDS = 150_000
+# About 20 MB; workers keep their encoder between tasks.
+CACHED_WORDS = 50_000
 
 # The split of word_bpe_49k.json, for lower-case Latin-1 text.
 WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿªµº]+|[0-9²³¹¼-¾]|[^\sa-zß-öø-ÿªµº0-9²³¹¼-¾]+")
