@@ -9,7 +9,6 @@ language of which little is known does not win by its short sample.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +23,6 @@ LANE = 512
 LANES_PER_CALL = 1 << 13
 TEXTS_PER_CALL = 1024
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Lower-case UTF-8 bytes, ASCII characters other than letters read as spaces.
 ASCII = np.arange(256, dtype="u1")
 ASCII[:128] = [b if chr(b).isalpha() else 32 for b in range(128)]
@@ -145,7 +143,7 @@ def predict_languages(texts: list[str | None], samples: tuple[tuple[str, str], .
     """Language and score of each text; see ``identify_languages``."""
     names = np.array([lang for lang, _ in samples], dtype=object)
     lang, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-    known = [k for k, t in enumerate(texts) if t and LETTER.search(t)] if samples else []
+    known = [k for k, t in enumerate(texts) if t and any(map(str.isalpha, t))] if samples else []
     if known:
         bits = description_bits([texts[k] for k in known], samples)
         lang[known] = names[bits.argmin(axis=1)]
