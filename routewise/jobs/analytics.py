@@ -106,10 +106,9 @@ def usage_slice(spark: SparkSession, base_dir: str, destination=None, limit=200)
     return olap.usage_slice(star, destination if destination else olap.busiest_destination(star), limit)
 
 
-def usage_dice(spark: SparkSession, base_dir: str, destination=None, month=6) -> DataFrame:
-    """Totals per route, year and month for one destination (by default the busiest) and month."""
-    star = star_from_tables(spark, base_dir)
-    return olap.usage_dice(star, destination if destination else olap.busiest_destination(star), month)
+def usage_dice(spark: SparkSession, base_dir: str, destination=None, month=None) -> DataFrame:
+    """Totals per route, year and month, optionally for one destination and one month of every year."""
+    return olap.usage_dice(star_from_tables(spark, base_dir), destination, month)
 
 
 def approx_route_reach(spark: SparkSession, base_dir: str, precision: int = 14) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routewise.operators import catalog as C
+from routewise.operators import catalog_history
 from routewise.session import scratch_path
 from routewise.sources.tables import read_table, scan_search_history as _scan_history
 
@@ -121,3 +122,8 @@ def assemble_itineraries(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed full scan of the search log: every stored row, copies included."""
     return _scan_history(spark, base_dir)
+
+
+def routes_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged search with its route as the catalogue had it at that time."""
+    return catalog_history.routes_as_of(*(read_table(spark, base_dir, t) for t in ("search_history", "routes", "route_edits")))

@@ -174,7 +174,7 @@ def ingest_split(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
                     | (F.length("to_location") > 100), "length"))
     checked = routes.withColumn("reason", reason)
     ok = checked.where(F.col("reason").isNull())
-    dup = F.row_number().over(Window.partitionBy(F.lower("route_id")).orderBy("id")) > 1
+    dup = F.row_number().over(Window.partitionBy(fold("route_id")).orderBy("id")) > 1
     ranked = ok.withColumn("reason", F.when(dup, "duplicate"))
     rejected = checked.where(F.col("reason").isNotNull()).unionByName(ranked.where(F.col("reason").isNotNull()))
     accepted = with_parsed_itineraries(ranked.where(F.col("reason").isNull()).drop("reason"))

@@ -118,31 +118,38 @@ def delete_routes(routes: DataFrame, edits: DataFrame) -> Applied:
     return Applied(table, rejected)
 
 
-def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
-    """Creates, updates and deletes applied in seq order per route id (ignoring case).
+def judge_edits(routes: DataFrame, edits: DataFrame, whole_ends: bool = False) -> DataFrame:
+    """The edits with ``_k``, the route they concern, and the ``reason`` why they are rejected, if they are.
 
     Existence after each edit is the last successful create (exists) or any
     delete (gone) so far, else the initial state; an edit is accepted against
-    the existence just before it.  A route's final fields come from its last
-    accepted create or update, its id, counter and creation time from its last
-    accepted create (or the stored row).
+    the existence just before it.  With ``whole_ends``, updates need both ends.
     """
     e = edits.withColumn("_k", F.lower(trim_space("route_id")))
-    r = routes.withColumn("_k", F.lower("route_id"))
-    init = r.select("_k", F.lit(True).alias("_init")).distinct()
+    init = routes.select(F.lower("route_id").alias("_k"), F.lit(True).alias("_init")).distinct()
     e = e.join(init, "_k", "left").withColumn("_init", F.coalesce("_init", F.lit(False)))
-    valid_create = ((F.col("action") == "create") & ~is_blank("from_location") & ~is_blank("to_location")
-                    & ~is_blank("route_id") & it.steps_complete("steps"))
+    no_end = is_blank("from_location") | is_blank("to_location")
+    valid_create = (F.col("action") == "create") & ~no_end & ~is_blank("route_id") & it.steps_complete("steps")
     flip = F.when(valid_create, F.lit(True)).when(F.col("action") == "delete", F.lit(False))
     e = last_value(e, ["_k"], "seq", flip, "_flip_before", inclusive=False)
     e = e.withColumn("_exists", F.coalesce(F.col("_flip_before"), F.col("_init"))).drop("_flip_before")
-    reason = first_reason(
+    return e.withColumn("reason", first_reason(
         ((F.col("action") == "create") & F.col("_exists"), "exists"),
         ((F.col("action") == "create") & ~valid_create, "required"),
         ((F.col("action").isin("update", "delete")) & ~F.col("_exists"), "unknown route"),
-        (~F.col("action").isin("create", "update", "delete"), "unknown action"))
+        (F.lit(whole_ends) & (F.col("action") == "update") & no_end, "required"),
+        (~F.col("action").isin("create", "update", "delete"), "unknown action")))
+
+
+def merge_catalog(routes: DataFrame, edits: DataFrame) -> Applied:
+    """Creates, updates and deletes applied in seq order per route id (ignoring case).
+
+    A route's final fields come from its last accepted create or update, its id,
+    counter and creation time from its last accepted create (or the stored row).
+    """
+    r = routes.withColumn("_k", F.lower("route_id"))
     # The scanned edits feed several picks below: compute them once.
-    e = materialize(e.withColumn("reason", reason))
+    e = materialize(judge_edits(routes, edits))
     acc = e.where(F.col("reason").isNull())
     last_any = pick_row(acc, ["_k"], last=True)
     alive_keys = last_any.where(F.col("action") != "delete").select("_k")

@@ -259,10 +259,8 @@ def usage_slice(star: Star, destination: str, limit=200) -> DataFrame:
             .select("origin", "destination", "full_date", "search_count", "save_count"))
 
 
-def usage_dice(star: Star, destination: str, month: int) -> DataFrame:
-    """Totals per route, year and month for one destination and one month of every year."""
-    if not _given(destination) or not _given(month):
-        raise ValueError("destination and month are required")
+def usage_dice(star: Star, destination: str | None = None, month: int | None = None) -> DataFrame:
+    """Totals per route, year and month, optionally for one destination and one month of every year."""
     j = star_join(star, destination=destination, month=month)
     per = _totals(j, "route_key", "route_id", "origin", "destination", "year", "month")
     return (per.orderBy(F.desc("total_searches"), "route_id", "year")
@@ -272,10 +270,13 @@ def usage_dice(star: Star, destination: str, month: int) -> DataFrame:
 def usage_dice_rated(star: Star, destination: str, month: int, min_rating=4) -> DataFrame:
     """Searches and unweighted mean rating per labels, year and month of well-rated facts.
 
-    Facts are filtered (destination, month, rating) before grouping.
+    Facts are filtered (destination, month, rating) before grouping.  Spellings of a label
+    that differ only in case, accents or trailing spaces are one, shown as the smallest.
     """
     j = star_join(star, destination=destination, month=month)
     kept = j.where(F.col("average_rating") >= F.lit(min_rating))
+    for label in ("origin", "destination"):
+        kept = kept.join(representative(kept, label, "_shown"), label).drop(label).withColumnRenamed("_shown", label)
     return (kept.groupBy("origin", "destination", "year", "month")
             .agg(F.sum("search_count").cast("bigint").alias("total_searches"),
                  F.avg(F.col("average_rating").cast("double")).alias("avg_rating")))

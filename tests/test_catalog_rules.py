@@ -109,11 +109,11 @@ def test_validate_rows(spark):
                         (5, "e", "A", "B", "[", None, 0)])
     got = {r.id: r.reason for r in C.validate_rows(df).collect()}
     assert got == {1: None, 2: "duplicate", 3: "required", 4: "length", 5: "json"}
-    # Ingest compares route ids ignoring case only, so "A " is a different id from "a".
-    acc, rej = C.ingest_split(df)
-    assert sorted(r.id for r in acc.collect()) == [1, 2, 5]
+    # Route ids that differ in case, accents or trailing spaces are the same one.
+    acc, rej = C.ingest_split(df.union(routes(spark, [(6, "É", "A", "B", None, None, 0)])))
+    assert sorted(r.id for r in acc.collect()) == [1, 5]
     assert acc.where("id = 5").collect()[0].tags == []
-    assert sorted(r.id for r in rej.collect()) == [3, 4]
+    assert sorted(r.id for r in rej.collect()) == [2, 3, 4, 6]
 
 
 def test_normalisation_equals_rule_on_random_text(spark):

@@ -1,5 +1,6 @@
 """Warehouse load: a hand-checked worked example and properties of refresh and merge."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -86,9 +87,29 @@ def test_worked_example_olap(example):
     assert olap.usage_slice(star, "town hub").count() == 9
     dice = [(r.origin, r.total_searches, r.total_saves) for r in olap.usage_dice(star, "Town Hub", 6).collect()]
     assert dice == [("UNI EAST", 13, 2), ("Robin Plaza", 3, 0)]
+    assert sum(r.total_searches for r in olap.usage_dice(star).collect()) == 41
+    assert olap.usage_dice(star, "").count() == olap.usage_dice(star).count() > len(dice)
     assert olap.route_usage_report(star).count() == 12
 
 
+def test_rated_dice_merges_spellings(example):
+    star = example["star"]
+    # Every second route gets the origin and destination of all others in capitals, with a space behind.
+    even = F.col("route_key") % 2 == 0
+    star = dataclasses.replace(star, dim_route=star.dim_route.withColumns({
+        "origin": F.when(even, "HUB ").otherwise("Hub"), "destination": F.when(even, "TOWN").otherwise("town")}))
+    rated = olap.rated_facts(star, F.lit(5))
+    rows = olap.star_join(rated).where("month = 6").collect()
+    fold = lambda x: x.lower().rstrip()
+    want = {}
+    for r in rows:
+        want.setdefault((fold(r.origin), fold(r.destination), r.year), []).append(r)
+    got = {(fold(r.origin), fold(r.destination), r.year): r for r in olap.usage_dice_rated(rated, None, 6).collect()}
+    assert got.keys() == want.keys()
+    for key, facts in want.items():
+        assert got[key].total_searches == sum(r.search_count for r in facts)
+
+
 def test_worked_example_accounts_and_catalogue(example):
     stats = site_stats(example["u"], example["comments"], example["routes"]).first()
     assert tuple(stats) == (4, 3, 1, 1, 5)
