@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routewise.operators import demand
 from routewise.operators import engagement as E
 from routewise.sources.tables import read_table
 
@@ -30,3 +31,13 @@ def dangling_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 def unserved_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed origin-destination pairs that no route answers at both ends."""
     return E.unserved_demand(*_tables(spark, base_dir, "search_requests", "routes"))
+
+
+def demand_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a route was searched far more or far less than usual for that weekday."""
+    return demand.demand_anomalies(*_tables(spark, base_dir, "search_history"))
+
+
+def retry_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per destination, how many searches led to a save, to another search, or to neither."""
+    return demand.retry_funnel(*_tables(spark, base_dir, "search_history", "saved_routes"))

@@ -38,3 +38,44 @@ SELECT min(r) AS route_id, count(*) FILTER (kind = 'save') AS saves, count(*) FI
        count(*) FILTER (kind = 'search') AS searches, count(DISTINCT user_id) AS users, max(used) AS last_used
 FROM keyed WHERE k NOT IN (SELECT strip_accents(lower(rtrim(route_id, ' '))) FROM routes) GROUP BY k
 """
+
+DEMAND_ANOMALIES_SQL = """
+WITH s AS (
+  SELECT DISTINCT id, route_id, CAST(timezone('UTC', searched_at) AS DATE) AS d, strip_accents(lower(rtrim(route_id, ' '))) AS k
+  FROM search_history WHERE route_id != '' AND year(timezone('UTC', searched_at)) BETWEEN 2020 AND 2030),
+r AS (SELECT k, min(route_id) AS route_id, min(d) AS since FROM s GROUP BY k),
+c AS (SELECT k, d, count(*) AS n FROM s GROUP BY k, d),
+days AS (
+  SELECT k, route_id, CAST(unnest(generate_series(CAST(since AS TIMESTAMP), CAST((SELECT max(d) FROM s) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM r),
+filled AS (
+  SELECT days.*, coalesce(n, 0) AS n, isodow(d) AS w FROM days LEFT JOIN c USING (k, d)),
+judged AS (
+  SELECT route_id, d, n, avg(n) OVER past AS expected, count(*) OVER past AS weeks FROM filled
+  WINDOW past AS (PARTITION BY k, w ORDER BY d ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT route_id, d AS search_date, n AS searches, expected, (n - expected) / sqrt(expected + 1) AS deviation
+FROM judged WHERE weeks = 8 AND abs((n - expected) / sqrt(expected + 1)) > 3
+"""
+
+RETRY_FUNNEL_SQL = """
+WITH acts AS (
+  SELECT DISTINCT 0 AS kind, id, user_id, destination AS place, searched_at AS ts FROM search_history WHERE user_id IS NOT NULL
+  UNION ALL SELECT 1, id, user_id, to_location, saved_at FROM saved_routes),
+keyed AS (SELECT *, strip_accents(lower(rtrim(place, ' '))) AS k FROM acts),
+nexts AS (
+  SELECT *, lead(kind) OVER line AS next_kind, lead(ts) OVER line AS next_ts FROM keyed
+  WINDOW line AS (PARTITION BY user_id, k ORDER BY ts, kind, id)),
+found AS (SELECT *, CASE WHEN next_ts <= ts + INTERVAL 24 HOUR THEN next_kind END AS outcome FROM nexts WHERE kind = 0)
+SELECT min(place) AS destination, count(*) AS searches, count(*) FILTER (outcome = 1) AS saved, count(*) FILTER (outcome = 0) AS retried,
+       count(*) FILTER (outcome IS NULL) AS ended, count(*) FILTER (outcome = 0) / count(*) AS retry_rate
+FROM found GROUP BY k
+"""
+
+SEARCH_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT id, user_id, route_id, searched_at FROM search_history WHERE user_id IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(searched_at - lag(searched_at) OVER (PARTITION BY user_id ORDER BY searched_at) >= INTERVAL 30 MINUTE, TRUE) AS fresh FROM s),
+numbered AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY user_id ORDER BY searched_at, fresh DESC, id ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(searched_at) AS started_at, max(searched_at) AS ended_at, count(*) AS searches,
+       count(DISTINCT route_id) FILTER (route_id != '') AS routes
+FROM numbered GROUP BY user_id, visit
+"""
