@@ -127,3 +127,8 @@ def scan_search_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def routes_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged search with its route as the catalogue had it at that time."""
     return catalog_history.routes_as_of(*(read_table(spark, base_dir, t) for t in ("search_history", "routes", "route_edits")))
+
+
+def hidden_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes that an earlier route with the same ends keeps out of every search result."""
+    return C.hidden_routes(_routes(spark, base_dir))

@@ -231,3 +231,15 @@ def conform_comments(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in COMMENTS.fields])
 
+
+def hidden_routes(routes: DataFrame) -> DataFrame:
+    """Routes that free-text search never returns, because one with a lower id has the same two ends.
+
+    Ends are compared as the matcher normalises them, in either direction.
+    """
+    a, b = normalize_location("from_location"), normalize_location("to_location")
+    ends = routes.select("id", "route_id", a.alias("start"), F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    shown = ends.groupBy("low", "high").agg(F.min_by(F.struct("id", "route_id", "start"), "id").alias("shown"))
+    return (ends.join(shown, ["low", "high"]).where(F.col("id") > F.col("shown.id"))
+            .select("id", "route_id", F.col("shown.id").alias("shown_id"), F.col("shown.route_id").alias("shown_route_id"),
+                    (F.col("start") != F.col("shown.start")).alias("opposite")))

@@ -5,8 +5,11 @@ import json
 
 from routewise.functions import itinerary as it
 from routewise.functions.text import canonical_route_id, normalize_location, route_slug
+from routewise.jobs import catalog
 from routewise.operators import catalog as C
 from routewise.schemas import ROUTES
+from routewise.sources.tables import read_table
+from tests.bruteforce import normalize
 
 T0 = dt.datetime(2025, 1, 1)
 STEP = {"num": 1, "title": "Ride", "transport": "Jeep, Baby_Bus,", "instruction": "Pay", "mapQuery": "Pede+Campus%21"}
@@ -127,3 +130,15 @@ def test_normalisation_equals_rule_on_random_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.n for r in df.select("i", normalize_location("t").alias("n")).collect()}
     assert got == {i: normalize(t) for i, t in enumerate(texts)}
+
+
+def test_hidden_routes_share_both_ends_with_an_earlier_one(spark, sf001, odd):
+    for folder in (sf001, odd):
+        routes = read_table(spark, folder, "routes").select("id", "route_id", "from_location", "to_location").orderBy("id").collect()
+        first, want = {}, set()
+        for id_, route_id, a, b in routes:
+            a, b = normalize(a), normalize(b)
+            shown = first.setdefault(frozenset((a, b)), (id_, route_id, a))
+            if shown[0] != id_:
+                want.add((id_, route_id, shown[0], shown[1], shown[2] != a))
+        assert {tuple(r) for r in catalog.hidden_routes(spark, folder).collect()} == want
