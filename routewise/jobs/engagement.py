@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routewise.operators import demand
+from routewise.operators import demand, reach, suggestions
 from routewise.operators import engagement as E
+from routewise.session import scratch_path
 from routewise.sources.tables import read_table
 
 
@@ -41,3 +42,28 @@ def demand_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 def retry_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per destination, how many searches led to a save, to another search, or to neither."""
     return demand.retry_funnel(*_tables(spark, base_dir, "search_history", "saved_routes"))
+
+
+def route_loyalty(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Per route and month, how many of its users come back in the next month.
+
+    The log is added to the summaries at ``path``, which answer the question from then on.
+    """
+    path = path or scratch_path(spark, "route-visitors")
+    reach.add_visitors(*_tables(spark, base_dir, "search_history"), path)
+    return reach.route_loyalty(spark.read.parquet(path))
+
+
+def place_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue places probably meant by typed places that match none."""
+    return suggestions.place_suggestions(*_tables(spark, base_dir, "search_requests", "routes"))
+
+
+def related_routes(spark: SparkSession, base_dir: str, limit: int = 10, min_users: int = 2) -> DataFrame:
+    """For each route, the routes most often saved by the same users."""
+    return suggestions.related_routes(*_tables(spark, base_dir, "saved_routes", "routes"), limit, min_users)
+
+
+def transfer_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quickest trip with one change between places that no single route links."""
+    return suggestions.transfer_trips(*_tables(spark, base_dir, "routes"))

@@ -79,3 +79,60 @@ SELECT user_id, min(searched_at) AS started_at, max(searched_at) AS ended_at, co
        count(DISTINCT route_id) FILTER (route_id != '') AS routes
 FROM numbered GROUP BY user_id, visit
 """
+
+# DuckDB counts edits in bytes, so the no-break space becomes an underscore, which no normalised text holds.
+PLACE_SUGGESTIONS_SQL = r"""
+WITH norm AS (
+  SELECT x, regexp_replace(regexp_replace(lower(x), '[^a-z0-9\t\n\x0B\f\r\p{Z}\x{FEFF}]', '', 'g'),
+                           '^[\t\n\x0B\f\r\p{Z}\x{FEFF}]+|[\t\n\x0B\f\r\p{Z}\x{FEFF}]+$', '', 'g') AS n
+  FROM (SELECT from_text AS x FROM search_requests UNION SELECT to_text FROM search_requests
+        UNION SELECT from_location FROM routes UNION SELECT to_location FROM routes)),
+places AS (
+  SELECT n AS t, min(x) AS place FROM norm
+  WHERE n != '' AND x IN (SELECT from_location FROM routes UNION SELECT to_location FROM routes) GROUP BY n),
+typed AS (
+  SELECT n AS typed, count(DISTINCT request_id) AS requests
+  FROM (SELECT request_id, from_text AS x FROM search_requests UNION SELECT request_id, to_text FROM search_requests) JOIN norm USING (x)
+  WHERE n != '' GROUP BY n)
+SELECT typed, place, levenshtein(replace(typed, chr(160), '_'), replace(t, chr(160), '_')) AS distance, requests FROM typed, places
+WHERE distance <= 2
+  AND NOT EXISTS (SELECT 1 FROM places p WHERE contains(p.t, typed) OR contains(typed, p.t))
+"""
+
+RELATED_ROUTES_SQL = """
+WITH known AS (SELECT strip_accents(lower(rtrim(route_id, ' '))) AS k, min(route_id) AS route FROM routes GROUP BY k),
+s AS (
+  SELECT DISTINCT user_id, route
+  FROM saved_routes JOIN known ON k = strip_accents(lower(rtrim(regexp_replace(saved_routes.route_id, '_rev$', ''), ' ')))),
+n AS (SELECT route, count(*) AS savers FROM s GROUP BY route),
+pairs AS (
+  SELECT a.route AS route_id, b.route AS related_route_id, count(*) AS common_users
+  FROM s a JOIN s b ON a.user_id = b.user_id AND a.route != b.route GROUP BY ALL HAVING count(*) >= 2),
+rated AS (
+  SELECT pairs.*, common_users / (x.savers + y.savers - common_users) AS similarity
+  FROM pairs JOIN n x ON x.route = route_id JOIN n y ON y.route = related_route_id)
+SELECT route_id, related_route_id,
+       row_number() OVER (PARTITION BY route_id ORDER BY similarity DESC, common_users DESC, related_route_id) AS position, common_users, similarity
+FROM rated QUALIFY position <= 10
+"""
+
+TRANSFER_TRIPS_SQL = r"""
+WITH names AS (
+  SELECT strip_accents(lower(rtrim(x, ' '))) AS k, min(x) AS place
+  FROM (SELECT from_location AS x FROM routes UNION SELECT to_location FROM routes) GROUP BY k),
+timed AS (SELECT *, regexp_extract(lower(duration), '[^-–]*$') AS upper_end FROM routes),
+one_way AS (
+  SELECT id, route_id, f.place AS a, t.place AS b,
+         CASE WHEN regexp_matches(upper_end, '[0-9]+ *[hm]')
+              THEN coalesce(TRY_CAST(regexp_extract(upper_end, '([0-9]+) *h', 1) AS INT), 0) * 60
+                   + coalesce(TRY_CAST(regexp_extract(upper_end, '([0-9]+) *m', 1) AS INT), 0) END AS minutes
+  FROM timed JOIN names f ON f.k = strip_accents(lower(rtrim(from_location, ' ')))
+             JOIN names t ON t.k = strip_accents(lower(rtrim(to_location, ' ')))),
+legs AS (SELECT id, route_id, a, b, minutes FROM one_way UNION ALL SELECT id, route_id, b, a, minutes FROM one_way)
+SELECT x.a AS origin, y.b AS destination, x.b AS change_at, x.route_id AS first_route_id, y.route_id AS second_route_id,
+       x.minutes + y.minutes AS minutes
+FROM legs x JOIN legs y ON x.b = y.a
+WHERE x.a < y.b AND x.a != x.b AND y.a != y.b AND x.minutes IS NOT NULL AND y.minutes IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM legs WHERE legs.a = x.a AND legs.b = y.b)
+QUALIFY row_number() OVER (PARTITION BY x.a, y.b ORDER BY x.minutes + y.minutes, x.id, y.id) = 1
+"""
