@@ -93,15 +93,13 @@ def unserved_demand(requests: DataFrame, routes: DataFrame, min_score: float = M
         F.count("*").alias("requests"), F.count_distinct("user_id").alias("users"), F.max("ts").alias("last_asked")))
     pairs = asked.select("a", "b")
     index = M.CatalogIndex.build(routes, materialize)
-    scores = materialize(M.text_scores(pairs.select(F.col("a").alias("q")).union(pairs.select("b")), index))
-    fits = scores.where(F.col("score") >= min_score).select("q", "t")
-    # Where a fitting start leads to, regardless of how many routes go there.
-    reached = (pairs.select("a").distinct().join(fits, F.col("a") == F.col("q")).join(index.edges, F.col("t") == F.col("start"))
-               .select("a", "end").distinct())
-    served = (pairs.join(fits, F.col("b") == F.col("q")).select("a", "b", F.col("t").alias("end"))
-              .join(reached, ["a", "end"], "left_semi").select("a", "b").distinct())
+    fits = M.text_fits(pairs.select(F.col("a").alias("q")).union(pairs.select("b")), index)
+    both = f"sa > 0 AND sb > 0 AND sa >= {min_score} AND sb >= {min_score}"
+    # Most served pairs are so by the areas that fit them best; only the others try all.
+    served = materialize(fits.routes(pairs, f"{both} AND sa = top_a AND sb = top_b").select("a", "b").distinct())
+    served = served.union(fits.routes(pairs.join(served, ["a", "b"], "left_anti"), both).select("a", "b").distinct())
     unserved = materialize(asked.join(served, ["a", "b"], "left_anti"))
-    answered = (M.best_for_pairs(unserved.select("a", "b"), index, scores).where(F.col("score") >= min_score)
+    answered = (M.best_for_pairs(unserved.select("a", "b"), index, fits).where(F.col("score") >= min_score)
                 .select("a", "b", F.lit(True).alias("answered")))
     return (unserved.join(answered, ["a", "b"], "left")
             .select(F.col("a").alias("from_norm"), F.col("b").alias("to_norm"), "requests", "users", "last_asked",

@@ -9,21 +9,23 @@ route id and then forward; at least ``min_score`` is needed.
 
 Plan (exact, no cross product)
 ------------------------------
-1. Score *distinct* normalised texts against *distinct* normalised places.
-   Every positive pair is found by an equi-join:
+1. Every (text, place) pair scoring above zero is found by an equi-join:
    * t contains q: q equals one of t's substrings (a place-substring index,
      catalogue-sized);
    * q contains t: q holds the place's rarest trigram (then checked), or the
      place has fewer than 3 characters and equals one of q's 1- or 2-grams;
    * a token of q (3+ chars) is inside t: the token equals a substring of t.
-2. Directed edges: each route forward (from -> to) and reversed (to -> from).
-3. Per distinct (from text, to text) pair, candidates are edges with both
-   ends scoring above zero, reached from the from-side scores through the
-   edge table, plus, per text, the best one-sided edge: for a place scoring
-   above zero only the lowest (id, reversed) edge touching it can win.  A
-   real score found first from each text's best places bounds the pair from
-   below, and start places that cannot reach it are skipped.
-4. Best candidate per pair by (score desc, id, reversed), then the threshold.
+2. Words such as "terminal" are in so many places that their pairs would
+   outgrow the input.  Places are therefore grouped by the common words they
+   hold, and a text is scored once per group; only places that it fits by a
+   rarer word, or by containing them, are scored one by one (``text_fits``).
+3. Directed edges: each route forward (from -> to) and reversed (to -> from).
+   Each counts for its two places, their groups and "anywhere"; of all edges
+   between two of these only the lowest (id, reversed) can win (``links``).
+4. Per distinct (from text, to text) pair, the best groups of both texts are
+   looked up first.  Pairs without an edge between those try the others that
+   score at least as much as a route fitting the better end alone.
+5. Best candidate per pair by (score desc, id, reversed), then the threshold.
 """
 
 from __future__ import annotations
@@ -108,36 +110,114 @@ class CatalogIndex:
         return CatalogIndex(edges, places, keep(place_index(places)), keep(place_anchors(places)))
 
 
-def text_scores(texts: DataFrame, places: DataFrame | CatalogIndex) -> DataFrame:
-    """(q, t, score) for every distinct normalised text and place with a positive score."""
-    index = places if isinstance(places, CatalogIndex) else None
-    q = texts.select("q").distinct()
-    t = index.places if index else places.select("t").distinct()
-    idx = index.substrings if index else place_index(t)
-    # t contains q (equality and the empty text included).
-    in_place = q.join(idx, q["q"] == idx["sub"]).select("q", "t")
-    # q contains t, for t of 3+ characters: q holds t's anchor trigram; confirm.
-    qtri = _grams(q, "q", 3)
-    anchors = index.anchors if index else place_anchors(t)
-    in_text = (qtri.join(anchors, "g").select("q", "t").distinct()
+def _tokens(q: DataFrame) -> DataFrame:
+    """Distinct (q, word) for the tokens of 3+ characters of each text."""
+    return q.select("q", F.explode(F.split("q", " ", -1)).alias("word")).where(F.length("word") >= 3).distinct()
+
+
+def _places_inside(q: DataFrame, places: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(q, t) for every place that a text contains."""
+    # Places of 3+ characters: q holds t's anchor trigram; confirm.
+    in_text = (_grams(q, "q", 3).join(anchors, "g").select("q", "t").distinct()
                .where(F.contains(F.col("q"), F.col("t"))))
-    # q contains a place of 1 or 2 characters.
-    short = t.where(F.length("t").between(1, 2)).select(F.col("t").alias("g"), "t")
+    short = places.where(F.length("t").between(1, 2)).select(F.col("t").alias("g"), "t")
     # Only when such places exist: otherwise no text's 1- and 2-grams are made.
     q_short = q.where(short.exists())
     in_text_short = (_grams(q_short, "q", 1).unionByName(_grams(q_short, "q", 2)).join(short, "g")
                      .select("q", "t"))
     # Every text contains an empty place name, if the catalogue has one.
-    empty_place = q.where(t.where(F.col("t") == "").exists()).select("q", F.lit("").alias("t"))
-    # A token of 3+ characters inside t.
-    toks = (q.select("q", F.explode(F.split("q", " ", -1)).alias("tok"))
-            .where(F.length("tok") >= 3).distinct())
-    tok_hits = toks.join(idx, toks["tok"] == idx["sub"]).select("q", "t")
-    cand = (in_place.unionByName(in_text).unionByName(in_text_short).unionByName(tok_hits)
-            .unionByName(empty_place).distinct())
+    empty_place = q.where(places.where(F.col("t") == "").exists()).select("q", F.lit("").alias("t"))
+    return in_text.unionByName(in_text_short).unionByName(empty_place)
+
+
+def text_scores(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """(q, t, score) for every distinct normalised text and place with a positive score."""
+    q = texts.select("q").distinct()
+    t = places.select("t").distinct()
+    idx = place_index(t)
+    # t contains q (equality and the empty text included).
+    in_place = q.join(idx, q["q"] == idx["sub"]).select("q", "t")
+    tok_hits = _tokens(q).join(idx, F.col("word") == F.col("sub")).select("q", "t")
+    cand = in_place.unionByName(_places_inside(q, t, place_anchors(t))).unionByName(tok_hits).distinct()
     return cand.select("q", "t", score(F.col("q"), F.col("t")).alias("score")).where(F.col("score") > 0)
 
 
+@dataclass
+class TextFits:
+    """What typed texts fit in a catalogue, without a row for every place that shares a common word.
+
+    ``fits`` has (q, area, score, top) for each text, where an area is one
+    place, all places with the same common words, or ``ANYWHERE`` at score 0,
+    and ``top`` is the text's highest score.  No area scores more than a place
+    in it, and every place reaches its score in one of its areas.  ``links``
+    has the lowest (id, reversed) edge between two areas.
+    """
+    fits: DataFrame
+    links: DataFrame
+
+    def routes(self, pairs: DataFrame, condition: str) -> DataFrame:
+        """(a, b, id, reversed, score): first edges between areas that fit both texts of a pair.
+
+        ``condition`` is over the scores ``sa`` and ``sb`` and the highest ones, ``top_a`` and ``top_b``.
+        """
+        def side(text, area, n):
+            return self.fits.select(F.col("q").alias(text), F.col("area").alias(area), F.col("score").alias(f"s{n}"),
+                                    F.col("top").alias(f"top_{n}"))
+        return (pairs.join(side("a", "start", "a"), "a").join(side("b", "end", "b"), "b").where(condition)
+                .join(self.links, ["start", "end"])
+                .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
+
+
+# Normalised places hold neither of these characters.
+ANYWHERE, SEPARATOR = "*", "|"
+
+
+def text_fits(texts: DataFrame, index: CatalogIndex) -> TextFits:
+    """The areas that each distinct normalised text fits, and the edges between areas.
+
+    A word is common when it is in more places than the square root of their
+    number.  So a text is scored with few places a word, and there are few
+    sets of common words.
+    """
+    q = materialize(texts.select("q").where("q IS NOT NULL").distinct())
+    # A text inside a place counts as a word of it too.
+    words = materialize(_tokens(q).union(q.select("q", F.col("q").alias("word"))).distinct())
+    found = materialize(words.select("word").distinct().join(index.substrings, F.col("word") == F.col("sub"))
+                        .select("word", "t"))
+    places = index.places.agg(F.count("*")).scalar()
+    common = found.groupBy("word").agg(F.count("*").alias("_n")).where(F.col("_n") * F.col("_n") > places).select("word")
+    held = (found.join(common, "word").groupBy("t").agg(F.array_sort(F.collect_set("word")).alias("held"))
+            .withColumn("area", F.concat(F.lit(SEPARATOR), F.array_join("held", SEPARATOR))))
+    held = materialize(held)
+
+    one_by_one = (words.join(found.join(common, "word", "left_anti"), "word").select("q", "t")
+                  .unionByName(q.join(index.places, F.col("q") == F.col("t")).select("q", "t"))
+                  .unionByName(_places_inside(q, index.places, index.anchors)).distinct()
+                  .select("q", F.col("t").alias("area"), score(F.col("q"), F.col("t")).alias("score")))
+    areas = held.select("area", "held").distinct()
+    by_word = areas.select("area", "held", F.explode("held").alias("word"))
+    tokens = F.split("q", " ", -1)
+    hits = F.size(F.filter(tokens, lambda w: (F.length(w) >= 3) & F.array_contains("held", w)))
+    grouped = (words.join(by_word, "word").select("q", "area", "held").distinct()
+               .select("q", "area", F.when(F.array_contains("held", F.col("q")), F.lit(80.0))
+                       .otherwise(hits / F.size(tokens) * F.lit(60.0)).alias("score")))
+    fits = one_by_one.unionByName(grouped).unionByName(q.select("q", F.lit(ANYWHERE).alias("area"), F.lit(0.0).alias("score")))
+
+    def areas_of(place):
+        return F.explode(F.array_compact(F.array(place, f"{place}_area", F.lit(ANYWHERE))))
+
+    edges = index.edges
+    for place in ("start", "end"):
+        edges = edges.join(held.select(F.col("t").alias(place), F.col("area").alias(f"{place}_area")), place, "left")
+    between = (edges.select("id", "reversed", areas_of("start").alias("_start"), "end", "end_area")
+               .select("id", "reversed", F.col("_start").alias("start"), areas_of("end").alias("_end"))
+               .withColumnRenamed("_end", "end").where((F.col("start") != ANYWHERE) | (F.col("end") != ANYWHERE)))
+    links = between.groupBy("start", "end").agg(F.min(F.struct("id", "reversed")).alias("_edge"))
+    fits = materialize(fits)
+    return TextFits(materialize(fits.join(fits.groupBy("q").agg(F.max("score").alias("top")), "q")),
+                    materialize(links.select("start", "end", "_edge.id", "_edge.reversed")))
+
+
 def normalized_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with normalised texts and whether they are rejected (an empty text)."""
     r = requests.select("request_id", "user_id", "from_text", "to_text", "ts").distinct()
@@ -160,54 +240,19 @@ def _best(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex, scores: DataFrame | None = None) -> DataFrame:
+def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex, fits: TextFits | None = None) -> DataFrame:
     """(a, b, id, reversed, score): the best directed route per distinct normalised pair.
 
-    ``scores`` are the ``text_scores`` of at least these pairs' texts, if already computed.
-
-    Two-sided candidates are pruned with a lower bound that is a real score:
-    first the edges leaving each from-text's best places (and entering each
-    to-text's best places) are scored; a start place is then kept only if
-    ``sa >= 2 * bound - best_sb`` could still reach the bound.  Equal scores
-    are kept, so ties still go to the lowest (id, reversed).
+    ``fits`` are the ``text_fits`` of at least these pairs' texts, if already computed.
     """
-    index = routes if isinstance(routes, CatalogIndex) else CatalogIndex.build(routes, materialize)
-    edges = index.edges
-    texts = pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q")))
-    # Scores feed both ends and the one-sided candidates: compute them once.
-    s = materialize(text_scores(texts, index)) if scores is None else scores
-    best_s = s.groupBy("q").agg(F.max("score").alias("_max"))
-    sa = s.select(F.col("q").alias("a"), F.col("t").alias("start"), F.col("score").alias("sa"))
-    sb = s.select(F.col("q").alias("b"), F.col("t").alias("end"), F.col("score").alias("sb"))
-    top_a = sa.join(best_s.select(F.col("q").alias("a"), "_max"), "a").where(F.col("sa") == F.col("_max")).drop("_max")
-    top_b = sb.join(best_s.select(F.col("q").alias("b"), "_max"), "b").where(F.col("sb") == F.col("_max")).drop("_max")
-
-    def two_sided(p, a_side, b_side):
-        return (p.join(a_side, "a").join(edges, "start").join(b_side, ["b", "end"])
-                .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
-
-    # Lowest (id, reversed) edge leaving / entering each place.
-    first_from = _best(edges.withColumn("score", F.lit(0.0)), ["start"]).select("start", "id", "reversed")
-    first_to = _best(edges.withColumn("score", F.lit(0.0)), ["end"]).select("end", "id", "reversed")
-    one_a = _best(sa.join(first_from, "start").select("a", "id", "reversed", (F.col("sa") / 2).alias("score")),
-                  ["a"])
-    one_b = _best(sb.join(first_to, "end").select("b", "id", "reversed", (F.col("sb") / 2).alias("score")),
-                  ["b"])
-    one_sided = (pairs.join(one_a, "a").select("a", "b", "id", "reversed", "score")
-                 .unionByName(pairs.join(one_b, "b").select("a", "b", "id", "reversed", "score")))
-    seeds = two_sided(pairs, top_a, sb).unionByName(
-        pairs.join(top_b, "b").join(edges, "end").join(sa, ["a", "start"])
-        .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
-    bound = (seeds.unionByName(one_sided).groupBy("a", "b").agg(F.max("score").alias("_lb"))
-             .join(best_s.select(F.col("q").alias("b"), F.col("_max").alias("_mb")), "b"))
-    bounded = materialize(pairs.join(bound, ["a", "b"], "left"))
-    # Keep a start only if some end could lift it to the bound (small slack for rounding).
-    reach = F.col("sa") >= F.coalesce(2 * F.col("_lb") - F.col("_mb") - F.lit(1e-9), F.lit(-1.0))
-    both = (bounded.join(sa, "a").where(reach).join(edges, "start").join(sb, ["b", "end"])
-            .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score"), "_lb")
-            .where(F.col("_lb").isNull() | (F.col("score") >= F.col("_lb")))
-            .drop("_lb"))
-    return _best(both.unionByName(one_sided), ["a", "b"])
+    if fits is None:
+        index = routes if isinstance(routes, CatalogIndex) else CatalogIndex.build(routes, materialize)
+        fits = text_fits(pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q"))), index)
+    # An edge between areas where both texts score highest cannot be beaten.
+    highest = materialize(_best(fits.routes(pairs, "sa = top_a AND sb = top_b"), ["a", "b"]))
+    others = pairs.join(highest, ["a", "b"], "left_anti")
+    # Some route always leaves the best place of one text, whatever its other end.
+    return highest.unionByName(_best(fits.routes(others, "sa + sb > 0 AND sa + sb >= greatest(top_a, top_b)"), ["a", "b"]))
 
 
 def match_requests(requests: DataFrame, routes: DataFrame | CatalogIndex,
