@@ -262,9 +262,13 @@ def match_requests(requests: DataFrame, routes: DataFrame | CatalogIndex,
     Requests without a route at ``min_score`` or with an empty text are left out.
     """
     reqs = normalized_requests(requests).where(~F.col("rejected"))
+    return reqs.join(_matched_pairs(reqs, routes, min_score), ["a", "b"]).drop("a", "b", "rejected")
+
+
+def _matched_pairs(reqs: DataFrame, routes: DataFrame | CatalogIndex, min_score: float) -> DataFrame:
+    """The best route of each pair of texts in ``reqs`` that has one at ``min_score``."""
     pairs = materialize(reqs.select("a", "b").distinct())
-    best = best_for_pairs(pairs, routes).where(F.col("score") >= F.lit(float(min_score)))
-    return reqs.join(best, ["a", "b"]).drop("a", "b", "rejected")
+    return best_for_pairs(pairs, routes).where(F.col("score") >= F.lit(float(min_score)))
 
 
 def match_routes(requests: DataFrame, routes: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -329,8 +333,10 @@ def bump_counters(routes: DataFrame, logged: DataFrame) -> DataFrame:
 def match_rate_daily(requests: DataFrame, routes: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Per UTC request date: requests, rejected (empty text), matched and reversed matches."""
     reqs = normalized_requests(requests)
-    m = match_requests(requests, routes, min_score).select("request_id", "reversed")
-    j = reqs.join(m, "request_id", "left")
+    m = _matched_pairs(reqs.where(~F.col("rejected")), routes, min_score).select("a", "b", "reversed")
+    # A rejected request may share its normalised texts with one that is answered.
+    j = (reqs.join(m, ["a", "b"], "left")
+         .withColumn("reversed", F.when(~F.col("rejected"), F.col("reversed"))))
     return (j.groupBy(utc_date("ts").alias("request_date"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
