@@ -32,6 +32,8 @@ CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2030-12-31"
 SEARCH, SAVE = 0, 1
 BUCKET = ["date_key", "rid", "user_id"]
+# Tasks that may share the rows of one bucket.
+ID_SHARES = 64
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -107,6 +109,28 @@ def bucket_counts(acts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("src") == SAVE, F.col("id"))).alias("first_save_id"))
 
 
+def sorted_bucket_counts(acts: DataFrame) -> DataFrame:
+    """The rows of ``bucket_counts`` dealt by range of date, route and user, ready for a write by month.
+
+    Rows are shuffled by bucket and a share of its ids, so a bucket holding a
+    large share of all rows spreads over many tasks, which remove copies and
+    count.  The shuffle by range takes one row per bucket and share and is
+    also the one that brings a bucket together.
+    """
+    shared = acts.select(*BUCKET, "src", "id", F.pmod("id", F.lit(ID_SHARES)).alias("_share")).repartition(*BUCKET, "_share")
+    per_row = shared.groupBy(*BUCKET, "_share", "src", "id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_share = per_row.groupBy(*BUCKET, "_share").agg(
+        F.count(F.when(F.col("src") == SEARCH, 1)).alias("search_count"),
+        F.count(F.when(F.col("src") == SAVE, 1)).alias("save_count"),
+        F.min(F.when(F.col("src") == SEARCH, F.col("id"))).alias("first_search_id"),
+        F.min(F.when(F.col("src") == SAVE, F.col("id"))).alias("first_save_id"))
+    return per_share.drop("_share").repartitionByRange(*BUCKET).groupBy(*BUCKET).agg(
+        F.sum("search_count").cast("bigint").alias("search_count"),
+        F.sum("save_count").cast("bigint").alias("save_count"),
+        F.min("first_search_id").alias("first_search_id"),
+        F.min("first_save_id").alias("first_save_id"))
+
+
 def first_row_src_id(first_search: Column, first_save: Column) -> tuple[Column, Column]:
     """(src, id) of the first activity row: the lowest search, else the lowest save."""
     src = F.when(first_search.isNotNull(), F.lit(SEARCH)).otherwise(F.lit(SAVE))
@@ -154,8 +178,12 @@ def route_groups(buckets: DataFrame) -> RouteGroups:
     src, id_ = first_row_src_id(F.first("fs").over(w), F.first("fv").over(w))
     route_map = exact.select("rid", F.first("rid").over(w).alias("route_id"), src.alias("src"),
                              id_.alias("id"))
-    groups = route_map.where(F.col("rid") == F.col("route_id")).select("route_id", "src", "id")
-    return RouteGroups(route_map, groups)
+    return RouteGroups(route_map, group_rows(route_map))
+
+
+def group_rows(route_map: DataFrame) -> DataFrame:
+    """One row per route group: its spelling and first activity row."""
+    return route_map.where(F.col("rid") == F.col("route_id")).select("route_id", "src", "id")
 
 
 def dim_route(groups: DataFrame, acts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -190,17 +218,20 @@ def route_keys(route_map: DataFrame, dim_route_df: DataFrame) -> DataFrame:
         fold(F.col("route_id")) == fold(F.col("_d"))).select("rid", "route_key"))
 
 
-def fact_route_usage(buckets: DataFrame, rkeys: DataFrame, dim_user_df: DataFrame) -> DataFrame:
+def fact_route_usage(buckets: DataFrame, rkeys: DataFrame, dim_user_df: DataFrame, sort_out: bool = False) -> DataFrame:
     """Facts at (date_key, route_key, user_key); buckets of one route group add up.
 
     ``user_id`` is kept beside ``user_key`` so reports need not join the user
-    dimension back.
+    dimension back.  With ``sort_out`` the rows are dealt by range before they
+    are added up, ready for a write by month.
     """
-    f = (buckets.join(rkeys, "rid")
-         .groupBy("date_key", "route_key", "user_id")
-         .agg(F.sum("search_count").alias("search_count"), F.sum("save_count").alias("save_count")))
     keys = dim_user_df.select(F.col("user_id").alias("_uid"), "user_key")
-    return join_users(f, keys, "_uid").select(
+    keyed = join_users(buckets.join(rkeys, "rid").select("date_key", "route_key", "user_id", "search_count", "save_count"), keys, "_uid")
+    if sort_out:
+        keyed = keyed.repartitionByRange("date_key", "route_key", "user_id")
+    f = (keyed.groupBy("date_key", "route_key", "user_id", "user_key")
+         .agg(F.sum("search_count").alias("search_count"), F.sum("save_count").alias("save_count")))
+    return f.select(
         "date_key", "route_key", "user_key", "user_id",
         F.col("search_count").cast("bigint").alias("search_count"),
         F.col("save_count").cast("bigint").alias("save_count"),

@@ -62,7 +62,7 @@ def month_of(date_key_col: str = "date_key"):
 
 def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: str,
                       manifest: DataFrame | None = None,
-                      rows: Observation | None = None, metrics: list | None = None) -> None:
+                      rows: Observation | None = None, metrics: list | None = None, sorted_out: bool = False) -> None:
     """Write ``df`` partitioned by month into ``folder/table`` and record its partitions.
 
     The manifest (year_month, path) lists the partition folders that make
@@ -74,10 +74,12 @@ def write_partitioned(spark: SparkSession, df: DataFrame, folder: str, table: st
 
     The rows are range-partitioned by date and then by what identifies them
     within a date, so most tasks write one or two month folders and a date
-    that holds most of the rows is still written by many tasks.
+    that holds most of the rows is still written by many tasks.  ``sorted_out``
+    tells that they are dealt like that already.
     """
     out = f"{folder}/{table}"
-    df = df.repartitionByRange(*ORDER[table])
+    if not sorted_out:
+        df = df.repartitionByRange(*ORDER[table])
     if rows is not None:
         df = df.observe(rows, F.count(F.lit(1)).alias("n"), *(metrics or []))
     df.withColumn("year_month", month_of()).write.partitionBy("year_month").parquet(out)
@@ -156,22 +158,26 @@ def refresh_warehouse(spark: SparkSession, history: DataFrame, saves: DataFrame,
         acts = W.activity(history, saves)
 
         obs = Observation("buckets")
-        write_partitioned(spark, W.bucket_counts(acts), folder, "buckets", rows=obs,
+        write_partitioned(spark, W.sorted_bucket_counts(acts), folder, "buckets", rows=obs, sorted_out=True,
                           metrics=[F.sum("search_count").alias("searches"), F.sum("save_count").alias("saves")])
         m = obs.get
         counts.update(buckets=int(m["n"] or 0), searches_read=int(m["searches"] or 0),
                       saves_read=int(m["saves"] or 0))
         b = read_partitioned(spark, folder, "buckets")
 
+        # Written first: Spark knows the size of files before it joins the log with them, and needs not shuffle it.
         rg = W.route_groups(b)
-        W.dim_route(rg.groups, acts, existing_routes).write.parquet(f"{folder}/dim_route")
+        rg.route_map.write.parquet(f"{folder}/_route_map")
+        route_map = spark.read.parquet(f"{folder}/_route_map")
+        W.dim_route(W.group_rows(route_map), acts, existing_routes).write.parquet(f"{folder}/dim_route")
         W.dim_user(b, users, existing_users).write.parquet(f"{folder}/dim_user")
         droute = spark.read.parquet(f"{folder}/dim_route")
         duser = spark.read.parquet(f"{folder}/dim_user")
+        W.route_keys(route_map, droute).write.parquet(f"{folder}/_route_keys")
 
         fobs = Observation("facts")
-        facts = W.fact_route_usage(b, W.route_keys(rg.route_map, droute), duser)
-        write_partitioned(spark, facts, folder, "fact_route_usage", rows=fobs)
+        facts = W.fact_route_usage(b, spark.read.parquet(f"{folder}/_route_keys"), duser, sort_out=True)
+        write_partitioned(spark, facts, folder, "fact_route_usage", rows=fobs, sorted_out=True)
         counts["facts_inserted"] = int(fobs.get["n"] or 0)
         W.dim_date(spark, *calendar).write.parquet(f"{folder}/dim_date")
         if keep_ids:

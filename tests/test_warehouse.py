@@ -263,3 +263,12 @@ def test_logging_requests_twice_adds_them_once(spark, tiny, tmp_path):
     assert once.count() > stored and once.select("id").distinct().count() == once.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert snapshots.list_versions(spark, str(tmp_path / "log")) == [1, 2]
+
+
+def test_buckets_for_a_write_by_month_take_two_shuffles(spark, tiny):
+    acts = W.activity(read_table(spark, tiny, "search_history"), read_table(spark, tiny, "saved_routes"))
+    ready = W.sorted_bucket_counts(acts)
+    plan = ready._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange" in line]) == 2 and "SortAggregate" not in plan
+    plain = W.bucket_counts(acts)
+    assert ready.exceptAll(plain).count() == 0 and plain.exceptAll(ready).count() == 0
