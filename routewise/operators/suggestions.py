@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.functions.itinerary import longest_minutes
+from routewise.functions.keys import number_rows
 from routewise.functions.text import canonical_route_id, fold, normalize_location, representative
 from routewise.operators.matching import text_scores
 from routewise.session import materialize
@@ -66,10 +67,13 @@ def related_routes(saves: DataFrame, routes: DataFrame, limit: int = 10, min_use
     labels = spellings.join(known, fold(spellings["saved"]) == fold(known["route_id"])).select("saved", "route").distinct()
     by_user = materialize(saved.where("user_id IS NOT NULL").join(labels, "saved").select("user_id", "route").distinct())
     savers = by_user.groupBy("route").agg(F.count("*").alias("savers")).where(F.col("savers") >= min_users)
-    kept = by_user.join(savers, "route")
-    other = kept.select("user_id", F.col("route").alias("other"), F.col("savers").alias("other_savers"))
-    both = (kept.join(other, "user_id").where("route < other").groupBy("route", "savers", "other", "other_savers")
-            .agg(F.count("*").alias("common_users")).where(F.col("common_users") >= min_users)
+    # Pairs are counted by number, which is much narrower than two route ids.
+    savers = materialize(number_rows(savers, ["route"], "no"))
+    kept = materialize(by_user.join(savers, "route").select("user_id", "no"))
+    pairs = (kept.join(kept.select("user_id", F.col("no").alias("other_no")), "user_id").where("no < other_no")
+             .groupBy("no", "other_no").agg(F.count("*").alias("common_users")).where(F.col("common_users") >= min_users))
+    others = savers.select(F.col("no").alias("other_no"), F.col("route").alias("other"), F.col("savers").alias("other_savers"))
+    both = (pairs.join(savers, "no").join(others, "other_no")
             .withColumn("similarity", F.col("common_users") / (F.col("savers") + F.col("other_savers") - F.col("common_users"))))
     # Each pair is suggested in both directions.
     ways = F.explode(F.array(F.struct(F.col("route").alias("route_id"), F.col("other").alias("related_route_id")),
