@@ -23,7 +23,7 @@ Plan (exact, no cross product)
    Each counts for its two places, their groups and "anywhere"; of all edges
    between two of these only the lowest (id, reversed) can win (``links``).
 4. Per distinct (from text, to text) pair, the best groups of both texts are
-   looked up first.  Pairs without an edge between those try the others that
+   looked up first, once for all texts with the same best groups.  Pairs without an edge between those try the others that
    score at least as much as a route fitting the better end alone.
 5. Best candidate per pair by (score desc, id, reversed), then the threshold.
 """
@@ -167,6 +167,44 @@ class TextFits:
                 .join(self.links, ["start", "end"])
                 .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
 
+    def area_sets(self) -> DataFrame:
+        """(q, top, set, n): a code for the set of areas where each text scores highest, and their number.
+
+        Texts with the same code have the same areas.  ``ANYWHERE``, which is in no place name, is not counted.
+        """
+        return self.fits.where("score = top").groupBy("q", "top").agg(
+            F.md5(F.array_join(F.array_sort(F.collect_set("area")), ANYWHERE)).alias("set"),
+            F.count(F.when(F.col("area") != ANYWHERE, 1)).alias("n"))
+
+    def highest(self, pairs: DataFrame) -> DataFrame:
+        """(a, b, id, reversed, score): the first edge between areas where both texts of a pair score highest.
+
+        Many texts score highest in the same set of areas, such as all whose only
+        known word is "terminal", so edges are looked up once per pair of sets.
+        For the larger set of a pair, the first edge to each area is found once;
+        only the areas of the smaller set are then listed for the pair.
+        """
+        sets = materialize(self.area_sets())
+        members = materialize(sets.groupBy("set").agg(F.min("q").alias("q")).join(self.fits.where("score = top"), "q")
+                              .select("set", "area"))
+        a, b = (sets.select(F.col("q").alias(x), F.col("set").alias(f"set_{x}"), F.col("n").alias(f"n_{x}"), F.col("top").alias(f"top_{x}"))
+                for x in ("a", "b"))
+        named = materialize(pairs.join(a, "a").join(b, "b").where("n_a > 0 OR n_b > 0"))
+        set_pairs = materialize(named.select("set_a", "set_b", "n_a", "n_b").distinct())
+
+        def first_edges(larger: str, near: str, smaller: str, far: str, condition: str) -> DataFrame:
+            wanted = set_pairs.where(condition).select("set_a", "set_b")
+            edges = (members.join(wanted.select(F.col(larger).alias("set")).distinct(), "set")
+                     .select(F.col("set").alias(larger), F.col("area").alias(near)).join(self.links, near)
+                     .groupBy(larger, far).agg(F.min(F.struct("id", "reversed")).alias("_edge")))
+            return (wanted.join(members.select(F.col("set").alias(smaller), F.col("area").alias(far)), smaller)
+                    .join(edges, [larger, far]).groupBy("set_a", "set_b").agg(F.min("_edge").alias("_edge")))
+
+        found = (first_edges("set_a", "start", "set_b", "end", "n_a >= n_b")
+                 .unionByName(first_edges("set_b", "end", "set_a", "start", "n_a < n_b")))
+        return named.join(found, ["set_a", "set_b"]).select(
+            "a", "b", "_edge.id", "_edge.reversed", ((F.col("top_a") + F.col("top_b")) / 2).alias("score"))
+
 
 # Normalised places hold neither of these characters.
 ANYWHERE, SEPARATOR = "*", "|"
@@ -249,7 +287,7 @@ def best_for_pairs(pairs: DataFrame, routes: DataFrame | CatalogIndex, fits: Tex
         index = routes if isinstance(routes, CatalogIndex) else CatalogIndex.build(routes, materialize)
         fits = text_fits(pairs.select(F.col("a").alias("q")).union(pairs.select(F.col("b").alias("q"))), index)
     # An edge between areas where both texts score highest cannot be beaten.
-    highest = materialize(_best(fits.routes(pairs, "sa = top_a AND sb = top_b"), ["a", "b"]))
+    highest = materialize(fits.highest(pairs))
     others = pairs.join(highest, ["a", "b"], "left_anti")
     # Some route always leaves the best place of one text, whatever its other end.
     return highest.unionByName(_best(fits.routes(others, "sa + sb > 0 AND sa + sb >= greatest(top_a, top_b)"), ["a", "b"]))
