@@ -272,9 +272,13 @@ def build_star(spark: SparkSession, history: DataFrame, saves: DataFrame, users:
 
 
 def facts_with_natural_keys(star: Star) -> DataFrame:
-    """Facts with route_id, labels, user_id and role (the refresh's answer)."""
+    """Facts with route_id, labels, user_id and role (the refresh's answer).
+
+    Only staff accounts, which are few, have a role other than 'user'.  They
+    alone are looked up, so the facts are not shuffled by user.
+    """
     r = star.dim_route.select("route_key", "route_id", "origin", "destination")
-    u = star.dim_user.select(F.col("user_key").alias("_key"), "role")
-    f = star.facts.join(r, "route_key")
-    return join_users(f, u, "_key", "user_key").select("date_key", "route_id", "origin", "destination", "user_id",
-                                          "role", "search_count", "save_count")
+    staff = star.dim_user.where("role != 'user'").select("user_key", F.col("role").alias("_role"))
+    role = F.when(F.col("user_key").isNotNull(), F.coalesce("_role", F.lit("user")))
+    return (star.facts.join(F.broadcast(staff), "user_key", "left").join(r, "route_key")
+            .select("date_key", "route_id", "origin", "destination", "user_id", role.alias("role"), "search_count", "save_count"))

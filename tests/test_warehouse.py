@@ -272,3 +272,15 @@ def test_buckets_for_a_write_by_month_take_two_shuffles(spark, tiny):
     assert len([line for line in plan.splitlines() if "Exchange" in line]) == 2 and "SortAggregate" not in plan
     plain = W.bucket_counts(acts)
     assert ready.exceptAll(plain).count() == 0 and plain.exceptAll(ready).count() == 0
+
+
+def test_roles_are_found_without_shuffling_facts_by_user(spark):
+    t = dt.datetime(2025, 3, 3, 9, tzinfo=dt.timezone.utc)
+    users = spark.createDataFrame([(1, "user"), (2, "admin"), (3, None)], "id bigint, role string")
+    history = spark.createDataFrame([(i, u, "r", "a", "b", t) for i, u in enumerate([None, 1, 2, 3, 4])],
+                                    "id bigint, user_id bigint, route_id string, origin string, destination string, searched_at timestamp")
+    saves = spark.createDataFrame([], "id bigint, user_id bigint, route_id string, from_location string, to_location string, saved_at timestamp")
+    facts = W.facts_with_natural_keys(W.build_star(spark, history, saves, users))
+    assert {(r.user_id, r.role) for r in facts.collect()} == {(None, None), (1, "user"), (2, "admin"), (3, "user"), (4, "user")}
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "user_key" in line]
