@@ -17,7 +17,7 @@ Plan (exact, no cross product)
    * a token of q (3+ chars) is inside t: the token equals a substring of t.
 2. Words such as "terminal" are in so many places that their pairs would
    outgrow the input.  Places are therefore grouped by the common words they
-   hold, and a text is scored once per group; only places that it fits by a
+   share with a text, which is scored once per group; only places that it fits by a
    rarer word, or by containing them, are scored one by one (``text_fits``).
 3. Directed edges: each route forward (from -> to) and reversed (to -> from).
    Each counts for its two places, their groups and "anywhere"; of all edges
@@ -147,7 +147,7 @@ class TextFits:
     """What typed texts fit in a catalogue, without a row for every place that shares a common word.
 
     ``fits`` has (q, area, score, top) for each text, where an area is one
-    place, all places with the same common words, or ``ANYWHERE`` at score 0,
+    place, all places with certain common words, or ``ANYWHERE`` at score 0,
     and ``top`` is the text's highest score.  No area scores more than a place
     in it, and every place reaches its score in one of its areas.  ``links``
     has the lowest (id, reversed) edge between two areas.
@@ -167,12 +167,19 @@ class TextFits:
                 .join(self.links, ["start", "end"])
                 .select("a", "b", "id", "reversed", ((F.col("sa") + F.col("sb")) / 2).alias("score")))
 
+    def top_areas(self) -> DataFrame:
+        """(q, top, area, words): the areas where each text scores highest; ``words`` is '' unless common words make the area."""
+        by_words = F.when(F.startswith("area", F.lit(SEPARATOR)), F.col("area")).otherwise("")
+        return self.fits.where("score = top").select("q", "top", "area", by_words.alias("words"))
+
     def area_sets(self) -> DataFrame:
-        """(q, top, set, n): a code for the set of areas where each text scores highest, and their number.
+        """(q, top, words, set, n): codes for the sets of areas where each text scores highest, and their sizes.
 
-        Texts with the same code have the same areas.  ``ANYWHERE``, which is in no place name, is not counted.
+        The places of a text are one set.  An area by common words has very many edges, so it is
+        a set of its own, whose edges are listed once for all texts.  Texts with the same code
+        have the same areas.  ``ANYWHERE``, which is in no place name, is not counted.
         """
-        return self.fits.where("score = top").groupBy("q", "top").agg(
+        return self.top_areas().groupBy("q", "top", "words").agg(
             F.md5(F.array_join(F.array_sort(F.collect_set("area")), ANYWHERE)).alias("set"),
             F.count(F.when(F.col("area") != ANYWHERE, 1)).alias("n"))
 
@@ -185,7 +192,7 @@ class TextFits:
         only the areas of the smaller set are then listed for the pair.
         """
         sets = materialize(self.area_sets())
-        members = materialize(sets.groupBy("set").agg(F.min("q").alias("q")).join(self.fits.where("score = top"), "q")
+        members = materialize(sets.groupBy("set", "words").agg(F.min("q").alias("q")).join(self.top_areas(), ["q", "words"])
                               .select("set", "area"))
         a, b = (sets.select(F.col("q").alias(x), F.col("set").alias(f"set_{x}"), F.col("n").alias(f"n_{x}"), F.col("top").alias(f"top_{x}"))
                 for x in ("a", "b"))
@@ -202,8 +209,8 @@ class TextFits:
 
         found = (first_edges("set_a", "start", "set_b", "end", "n_a >= n_b")
                  .unionByName(first_edges("set_b", "end", "set_a", "start", "n_a < n_b")))
-        return named.join(found, ["set_a", "set_b"]).select(
-            "a", "b", "_edge.id", "_edge.reversed", ((F.col("top_a") + F.col("top_b")) / 2).alias("score"))
+        best = named.join(found, ["set_a", "set_b"]).groupBy("a", "b", "top_a", "top_b").agg(F.min("_edge").alias("_edge"))
+        return best.select("a", "b", "_edge.id", "_edge.reversed", ((F.col("top_a") + F.col("top_b")) / 2).alias("score"))
 
 
 # Normalised places hold neither of these characters.
@@ -214,8 +221,9 @@ def text_fits(texts: DataFrame, index: CatalogIndex) -> TextFits:
     """The areas that each distinct normalised text fits, and the edges between areas.
 
     A word is common when it is in more places than the square root of their
-    number.  So a text is scored with few places a word, and there are few
-    sets of common words.
+    number.  So a text is scored with few places a word.  Places hold common
+    words in very many combinations, but only those words that a text shares
+    with them count for its score: an area is all places with these words.
     """
     q = materialize(texts.select("q").where("q IS NOT NULL").distinct())
     # A text inside a place counts as a word of it too.
@@ -224,36 +232,43 @@ def text_fits(texts: DataFrame, index: CatalogIndex) -> TextFits:
                         .select("word", "t"))
     places = index.places.agg(F.count("*")).scalar()
     common = found.groupBy("word").agg(F.count("*").alias("_n")).where(F.col("_n") * F.col("_n") > places).select("word")
-    held = (found.join(common, "word").groupBy("t").agg(F.array_sort(F.collect_set("word")).alias("held"))
-            .withColumn("area", F.concat(F.lit(SEPARATOR), F.array_join("held", SEPARATOR))))
-    held = materialize(held)
+    held = materialize(found.join(common, "word").groupBy("t").agg(F.array_sort(F.collect_set("word")).alias("held")))
 
     one_by_one = (words.join(found.join(common, "word", "left_anti"), "word").select("q", "t")
                   .unionByName(q.join(index.places, F.col("q") == F.col("t")).select("q", "t"))
                   .unionByName(_places_inside(q, index.places, index.anchors)).distinct()
                   .select("q", F.col("t").alias("area"), score(F.col("q"), F.col("t")).alias("score")))
-    areas = held.select("area", "held").distinct()
-    by_word = areas.select("area", "held", F.explode("held").alias("word"))
+    by_word = held.select("held", F.explode("held").alias("word")).distinct()
+    known = materialize(words.join(common, "word").groupBy("q").agg(F.array_sort(F.collect_set("word")).alias("known")))
+    shared = (known.select("known", F.explode("known").alias("word")).distinct().join(by_word, "word")
+              .select("known", "held", F.array_intersect("known", "held").alias("shared")))
+    area = F.concat(F.lit(SEPARATOR), F.array_join("shared", SEPARATOR)).alias("area")
     tokens = F.split("q", " ", -1)
-    hits = F.size(F.filter(tokens, lambda w: (F.length(w) >= 3) & F.array_contains("held", w)))
-    grouped = (words.join(by_word, "word").select("q", "area", "held").distinct()
-               .select("q", "area", F.when(F.array_contains("held", F.col("q")), F.lit(80.0))
+    hits = F.size(F.filter(tokens, lambda w: (F.length(w) >= 3) & F.array_contains("shared", w)))
+    grouped = (known.join(shared.select("known", "shared").distinct(), "known")
+               .select("q", area, F.when(F.array_contains("shared", F.col("q")), F.lit(80.0))
                        .otherwise(hits / F.size(tokens) * F.lit(60.0)).alias("score")))
     fits = one_by_one.unionByName(grouped).unionByName(q.select("q", F.lit(ANYWHERE).alias("area"), F.lit(0.0).alias("score")))
 
+    areas = shared.select("held", area).distinct().groupBy("held").agg(F.collect_list("area").alias("areas"))
+    areas = materialize(held.join(areas, "held").select("t", "areas"))
+
     def areas_of(place):
-        return F.explode(F.array_compact(F.array(place, f"{place}_area", F.lit(ANYWHERE))))
+        return F.explode(F.concat(F.array(F.col(place), F.lit(ANYWHERE)), F.coalesce(f"{place}_areas", F.array().cast("array<string>"))))
 
     edges = index.edges
     for place in ("start", "end"):
-        edges = edges.join(held.select(F.col("t").alias(place), F.col("area").alias(f"{place}_area")), place, "left")
-    between = (edges.select("id", "reversed", areas_of("start").alias("_start"), "end", "end_area")
+        edges = edges.join(areas.select(F.col("t").alias(place), F.col("areas").alias(f"{place}_areas")), place, "left")
+    between = (edges.select("id", "reversed", areas_of("start").alias("_start"), "end", "end_areas")
                .select("id", "reversed", F.col("_start").alias("start"), areas_of("end").alias("_end"))
                .withColumnRenamed("_end", "end").where((F.col("start") != ANYWHERE) | (F.col("end") != ANYWHERE)))
-    links = between.groupBy("start", "end").agg(F.min(F.struct("id", "reversed")).alias("_edge"))
+    # Two numeric minima instead of the least pair, so that adding up needs no sort.
+    links = between.groupBy("start", "end").agg(F.min(F.when(~F.col("reversed"), F.col("id"))).alias("_forward"),
+                                                F.min(F.when(F.col("reversed"), F.col("id"))).alias("_back"))
+    backward = F.col("_forward").isNull() | F.coalesce(F.col("_back") < F.col("_forward"), F.lit(False))
     fits = materialize(fits)
     return TextFits(materialize(fits.join(fits.groupBy("q").agg(F.max("score").alias("top")), "q")),
-                    materialize(links.select("start", "end", "_edge.id", "_edge.reversed")))
+                    materialize(links.select("start", "end", F.least("_forward", "_back").alias("id"), backward.alias("reversed"))))
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:
